@@ -17,6 +17,17 @@ WHITESPACE_CLASS = (
 STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 
+# The same 29 characters as a plain set, for trimming without a regular expression.
+WHITESPACE_CHARS = "".join(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
+
+
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing white space as ``str.strip()`` does."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    """Remove leading and trailing white space as ``str.strip()`` does.
+
+    ``btrim`` with a character set walks the string once from each end; it gives the same
+    result as :data:`STRIP_PATTERN` at a fraction of the cost of a regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
