@@ -235,3 +235,7 @@ SELECT s.step AS file_seq, CAST(d.deleted AS BIGINT) AS deleted,
   CAST((SELECT count(*) FROM alive a WHERE a.step = s.step) AS BIGINT) AS bookings,
   (SELECT sum(hours) FROM alive a WHERE a.step = s.step) AS total_hours
 FROM steps s JOIN deleted d USING (step)"""
+
+MONTHLY_HOURS_AFTER_IMPORT_SQL = IMPORT_CTES + """
+SELECT ticket_id, month, sum(hours) AS spent_hours, CAST(count(*) AS BIGINT) AS bookings
+FROM imported GROUP BY ALL"""
