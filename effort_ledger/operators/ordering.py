@@ -31,7 +31,12 @@ def previous_value(df: DataFrame, key: str, value: str, out: str,
     across = Window.partitionBy(key).orderBy("file_seq", "_chunk")
     carry = (tails.withColumn("_carry", F.lag("_tail").over(across))
              .withColumn("_carried", F.row_number().over(across) > 1).drop("_tail"))
-    firsts = (df.where("_first").join(carry, group, "left")
+    carry = carry.select(*[F.col(c).alias(f"_c_{c}") for c in group], "_carry", "_carried")
+    same_group = None
+    for c in group:
+        cond = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+        same_group = cond if same_group is None else same_group & cond
+    firsts = (df.where("_first").join(carry, same_group, "left")
               .withColumn(out, F.col("_carry")).withColumn(f"{out}_found", F.col("_carried")))
     rest = (df.where(~F.col("_first"))
             .withColumn(out, F.col("_prev")).withColumn(f"{out}_found", F.lit(True)))
