@@ -25,9 +25,10 @@ def report_description(bookings: DataFrame) -> DataFrame:
 
 
 def ticket_totals(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy("ticket_id").agg(
-        F.sum("hours").alias("spent_hours"),
-        F.min_by("description", F.struct("file_seq", "row_no")).alias("description"))
+    """Spent hours and the earliest booking's description per ticket, in one aggregate."""
+    first = F.min(F.struct("file_seq", "row_no", "description")).alias("first")
+    return (bookings.groupBy("ticket_id").agg(F.sum("hours").alias("spent_hours"), first)
+            .select("ticket_id", "spent_hours", F.col("first.description").alias("description")))
 
 
 def variance_report(bookings: DataFrame, tickets: DataFrame,

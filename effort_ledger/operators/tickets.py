@@ -28,9 +28,12 @@ def distinct_tickets(clean: DataFrame) -> DataFrame:
 
 def booked_tickets(clean: DataFrame) -> DataFrame:
     """Per booked id, the description from the lowest row of the latest file containing it."""
-    latest_first = F.struct(F.col("file_seq"), (-F.col("row_no")).alias("neg_row"))
-    return clean.groupBy("ticket_id").agg(
-        F.max_by("description", latest_first).alias("description"))
+    # (file_seq, row_no) is unique, so the maximum of the struct is decided before its
+    # description field is compared.
+    latest_first = F.struct(F.col("file_seq"), (-F.col("row_no")).alias("neg_row"),
+                            F.col("description"))
+    return (clean.groupBy("ticket_id").agg(F.max(latest_first).alias("pick"))
+            .select("ticket_id", F.col("pick.description").alias("description")))
 
 
 def merge_tickets(ledger_tickets: DataFrame, clean: DataFrame,

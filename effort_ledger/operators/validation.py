@@ -94,7 +94,7 @@ def validate_source_files(manifest: DataFrame, timesheet_rows: DataFrame,
     header) and then ``bad_date``; budgets with ``missing_sheet`` and then ``missing_header``.
     """
     bad = files_with_bad_dates(manifest, timesheet_rows, prefixes, broadcast)
-    bad = bad.withColumn("has_bad_date", F.lit(True))
+    bad = broadcast(bad.withColumn("has_bad_date", F.lit(True)))
     kind = F.col("file_kind")
     reason = (
         F.when(kind == TIMESHEET,

@@ -62,7 +62,8 @@ class Warehouse:
         self.tickets.seed(ledger_tickets)
 
 
-def _validate_and_quarantine(wh: Warehouse, pipe: Pipeline) -> DataFrame:
+def validate_and_quarantine(wh: Warehouse, pipe: Pipeline) -> DataFrame:
+    """Validate every incoming file, stage the verdicts and quarantine invalid files."""
     validation = wh.stage(pipe.validation, "validation")
     pipe.use(validation=validation)
     invalid = validation.where(~F.col("valid")).select("file_seq", "file_kind", "reason")
@@ -98,7 +99,7 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     stored_tickets = wh.tickets.read()
     pipe = pipe or Pipeline(inputs)
     pipe.inputs = inputs.replace(ledger_bookings=stored, ledger_tickets=stored_tickets)
-    _validate_and_quarantine(wh, pipe)
+    validate_and_quarantine(wh, pipe)
 
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
     pipe.use(clean_bookings=clean)
@@ -131,7 +132,7 @@ def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     current = wh.tickets.read()
     pipe = Pipeline(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
-    _validate_and_quarantine(wh, pipe)
+    validate_and_quarantine(wh, pipe)
     wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
     normalised = wh.stage(pipe.normalised_budgets, "normalised_budgets")
     pipe.use(normalised_budgets=normalised)
@@ -175,7 +176,7 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     stored = wh.bookings.read()
     pipe = Pipeline(inputs.replace(ledger_bookings=stored))
-    _validate_and_quarantine(wh, pipe)
+    validate_and_quarantine(wh, pipe)
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
     months = _month_list(clean.select("month"))
     if months:

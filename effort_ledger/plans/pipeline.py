@@ -58,7 +58,7 @@ class Pipeline:
 
     @cached_property
     def valid_budgets(self) -> DataFrame:
-        return budgets.valid_budget_files(self.validation, self.budget_layouts)
+        return budgets.valid_budget_files(self.validation, self.per_file(self.budget_layouts))
 
     # -- timesheets --------------------------------------------------------------------
     @cached_property
@@ -72,7 +72,7 @@ class Pipeline:
     @cached_property
     def valid_ticket_rows(self) -> DataFrame:
         files = validation.label_files(
-            self.manifest.join(self.valid_timesheets, "file_seq", "left_semi"))
+            self.manifest.join(self.per_file(self.valid_timesheets), "file_seq", "left_semi"))
         rows = self.inputs.timesheet_rows
         return timesheets.ticket_rows(validation.resolve_labels(rows, self.per_file(files)),
                                       self.prefixes)

@@ -31,7 +31,7 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per incoming file; invalid files are written to the quarantine table."""
     pipe = _pipe(spark, data_dir)
     wh = jobs.Warehouse(spark, new_run_dir(spark, "validate_source_files"))
-    return jobs._validate_and_quarantine(wh, pipe)
+    return jobs.validate_and_quarantine(wh, pipe)
 
 
 def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:

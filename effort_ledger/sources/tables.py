@@ -43,8 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     Large unsplittable inputs (one big row group) would otherwise run all per-row work in a
     few tasks. A large table already yields far more splits than cores, and is left as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
