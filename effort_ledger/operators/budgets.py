@@ -110,14 +110,20 @@ def normalise_budgets(amounts: DataFrame, hours_per_day: float = HOURS_PER_DAY)
     return offers.unionByName(plain).distinct()
 
 
-def unmatched_budgets(normalised: DataFrame, ticket_ids: DataFrame) -> DataFrame:
-    """Budget rows whose key is null or equals no ticket id; every such row is kept."""
-    return normalised.join(ticket_ids.select("ticket_id"), "ticket_id", "left_anti").select(
-        "file_seq", "row_no", "ticket_id", "budget_hours")
+def unmatched_budgets(normalised: DataFrame, ticket_ids: DataFrame,
+                      broadcast=lambda df: df) -> DataFrame:
+    """Budget rows whose key is null or equals no ticket id; every such row is kept.
+
+    Budget rows carry hot keys, so the ticket ids are broadcast when proven small; beyond
+    that, adaptive execution splits the skewed join partitions.
+    """
+    return (normalised.join(broadcast(ticket_ids.select("ticket_id")), "ticket_id", "left_anti")
+            .select("file_seq", "row_no", "ticket_id", "budget_hours"))
 
 
-def matched_budgets(normalised: DataFrame, ticket_ids: DataFrame) -> DataFrame:
-    return normalised.join(ticket_ids.select("ticket_id"), "ticket_id", "left_semi")
+def matched_budgets(normalised: DataFrame, ticket_ids: DataFrame,
+                    broadcast=lambda df: df) -> DataFrame:
+    return normalised.join(broadcast(ticket_ids.select("ticket_id")), "ticket_id", "left_semi")
 
 
 def count_per_file(files: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -151,14 +157,15 @@ def import_budgets(tickets: DataFrame, normalised: DataFrame) -> DataFrame:
                     F.coalesce("new_budget", "budget_hours").alias("budget_hours")))
 
 
-def budget_history(normalised: DataFrame, tickets: DataFrame) -> DataFrame:
+def budget_history(normalised: DataFrame, tickets: DataFrame,
+                   broadcast=lambda df: df) -> DataFrame:
     """Every applied budget row of a known ticket with the amount it replaced.
 
     The first row of a ticket replaces the stored budget; the others replace the preceding
     row's amount in ``(file_seq, row_no)`` order. Only first rows (one per ticket) are joined
     with the ticket table, so a hot ticket never meets the join as a skewed key.
     """
-    chained = previous_value(matched_budgets(normalised, tickets), "ticket_id",
+    chained = previous_value(matched_budgets(normalised, tickets, broadcast), "ticket_id",
                              "budget_hours", "prev")
     stored = tickets.select("ticket_id", F.col("budget_hours").alias("stored_budget"))
     heads = (chained.where(~F.col("prev_found")).join(stored, "ticket_id")

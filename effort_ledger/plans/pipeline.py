@@ -123,7 +123,11 @@ class Pipeline:
         return budgets.normalise_budgets(self.budget_amounts, self.hours_per_day)
 
     def unmatched_budgets(self, ticket_table: DataFrame | None = None) -> DataFrame:
-        ticket_table = self.inputs.ledger_tickets if ticket_table is None else ticket_table
+        # Only the stored ticket table has a proven size; other ticket tables are joined as
+        # planned, with adaptive skew handling.
+        if ticket_table is None:
+            return budgets.unmatched_budgets(self.normalised_budgets, self.inputs.ledger_tickets,
+                                             self.inputs.per_ticket)
         return budgets.unmatched_budgets(self.normalised_budgets, ticket_table)
 
     def count_unmatched(self, ticket_table: DataFrame | None = None) -> DataFrame:
@@ -174,8 +178,8 @@ class Pipeline:
         files = self.valid_budgets
         normalised = budgets.count_per_file(files, self.normalised_budgets, "normalised")
         matched = budgets.count_per_file(
-            files, budgets.matched_budgets(self.normalised_budgets, self.inputs.ledger_tickets),
-            "matched")
+            files, budgets.matched_budgets(self.normalised_budgets, self.inputs.ledger_tickets,
+                                           self.inputs.per_ticket), "matched")
         bad = budgets.count_per_file(files, self.invalid_amounts, "bad_amounts")
         return (files.join(normalised, "file_seq").join(matched, "file_seq")
                 .join(self.count_unmatched(), "file_seq").join(bad, "file_seq")

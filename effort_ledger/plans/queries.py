@@ -265,7 +265,8 @@ def latest_budget_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_history(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _pipe(spark, data_dir)
-    return budgets.budget_history(pipe.normalised_budgets, pipe.inputs.ledger_tickets)
+    return budgets.budget_history(pipe.normalised_budgets, pipe.inputs.ledger_tickets,
+                                  pipe.inputs.per_ticket)
 
 
 def budget_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,15 +337,9 @@ def bookings_without_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.bookings_without_ticket(inp.ledger_bookings, inp.ledger_tickets)
 
 
-# Ticket tables up to this many rows are broadcast to row-level joins with the bookings.
-TICKET_BROADCAST_LIMIT = 2_000_000
-
-
 def join_bookings_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _ledger(spark, data_dir)
-    small = inp.ledger_tickets.count() <= TICKET_BROADCAST_LIMIT
-    return report.join_bookings_tickets(inp.ledger_bookings, inp.ledger_tickets,
-                                        F.broadcast if small else (lambda df: df))
+    return report.join_bookings_tickets(inp.ledger_bookings, inp.ledger_tickets, inp.per_ticket)
 
 
 def hours_by_project_month(spark: SparkSession, data_dir: str) -> DataFrame:

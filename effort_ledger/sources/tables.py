@@ -27,6 +27,8 @@ TABLE_SCHEMAS = {
 # Per-file tables (one row per incoming workbook) are broadcast to the row tables when the
 # manifest has at most this many rows; beyond it the planner's shuffled joins take over.
 FILE_BROADCAST_LIMIT = 200_000
+# Ticket id lists are broadcast to row-level joins up to this many stored tickets.
+TICKET_BROADCAST_LIMIT = 2_000_000
 
 
 # Tables whose rows carry the per-row work (label cleaning, date parsing, amounts).
@@ -64,6 +66,7 @@ class Inputs:
     ledger_bookings: DataFrame
     ledger_tickets: DataFrame
     _manifest_rows: int | None = field(default=None, repr=False)
+    _ticket_rows: int | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Inputs":
@@ -91,6 +94,19 @@ class Inputs:
             self._manifest_rows = self.source_files.count()
         return self._manifest_rows
 
+    def ticket_rows(self) -> int:
+        """Number of stored tickets (read from Parquet footers)."""
+        if self._ticket_rows is None:
+            self._ticket_rows = self.ledger_tickets.count()
+        return self._ticket_rows
+
+    def per_ticket(self, df: DataFrame) -> DataFrame:
+        """Mark a table with at most one row per stored or booked ticket for broadcast when
+        the ticket table proves it small."""
+        if self.ticket_rows() <= TICKET_BROADCAST_LIMIT:
+            return F.broadcast(df)
+        return df
+
     def per_file(self, df: DataFrame) -> DataFrame:
         """Mark a per-file table for broadcast when the manifest proves it small."""
         if self.manifest_rows() <= FILE_BROADCAST_LIMIT:
