@@ -133,3 +133,33 @@ def frequent_tickets(bookings: DataFrame, share: float = 0.01) -> DataFrame:
     total = bookings.agg(F.count(F.lit(1))).scalar()
     return (counts.where(F.col("bookings") >= F.lit(share) * total)
             .select("ticket_id", F.col("bookings").cast("long")))
+
+
+def description_drift(bookings: DataFrame) -> DataFrame:
+    """Tickets booked under more than one description, with how many and the two extremes.
+
+    Different descriptions under one id often mean a mistyped id or a ticket reused for
+    unrelated work. Null descriptions are not counted as a description.
+    """
+    return (bookings.groupBy("ticket_id")
+            .agg(F.countDistinct("description").alias("descriptions"),
+                 F.count(F.lit(1)).alias("bookings"),
+                 F.min("description").alias("first_description"),
+                 F.max("description").alias("last_description"))
+            .where(F.col("descriptions") > 1))
+
+
+MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
+
+
+def ticket_hours_pivot(bookings: DataFrame, year: int) -> DataFrame:
+    """Hours per ticket in ``year``, one column per calendar month (``m01`` .. ``m12``).
+
+    The month values are listed explicitly, so the pivot needs no pass to find them, and the
+    aggregate is per ticket and month before the pivot spreads it into columns.
+    """
+    months = [f"{year:04d}-{m:02d}" for m in range(1, 13)]
+    in_year = bookings.where(F.col("month").isin(months))
+    pivoted = in_year.groupBy("ticket_id").pivot("month", months).agg(F.sum("hours"))
+    return pivoted.select("ticket_id", *[F.col(m).alias(c) for m, c in zip(months, MONTH_COLUMNS)],
+                          sum(F.coalesce(F.col(m), F.lit(0.0)) for m in months).alias("year_hours"))

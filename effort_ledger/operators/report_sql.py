@@ -109,3 +109,27 @@ FROM rep WHERE budget_hours <> 0 GROUP BY 1"""
 EXPORT_TICKETS_COLUMNS_SQL = """
 SELECT ticket_id, description, round_even(budget_hours, 2) AS budget_hours
 FROM ledger_tickets"""
+
+DESCRIPTION_DRIFT_SQL = """
+SELECT ticket_id, CAST(count(DISTINCT description) AS BIGINT) AS descriptions,
+  CAST(count(*) AS BIGINT) AS bookings, min(description) AS first_description,
+  max(description) AS last_description
+FROM ledger_bookings GROUP BY ticket_id HAVING count(DISTINCT description) > 1"""
+
+
+def ticket_hours_pivot_sql(year: int) -> str:
+    """Hours per ticket and month of ``year`` as twelve columns, plus the year's total."""
+    cols = ", ".join(
+        f"sum(hours) FILTER (WHERE month = '{year:04d}-{m:02d}') AS m{m:02d}" for m in range(1, 13))
+    return f"""
+SELECT ticket_id, {cols},
+  coalesce(sum(hours), 0.0) AS year_hours
+FROM ledger_bookings WHERE month LIKE '{year:04d}-%' GROUP BY ticket_id"""
+
+TICKET_HOURS_PIVOT_LATEST_YEAR_SQL = """
+WITH y AS (SELECT substr(max(month), 1, 4) AS yr FROM ledger_bookings)
+SELECT ticket_id, """ + ", ".join(
+    f"sum(hours) FILTER (WHERE month = (SELECT yr FROM y) || '-{m:02d}') AS m{m:02d}"
+    for m in range(1, 13)) + """,
+  coalesce(sum(hours), 0.0) AS year_hours
+FROM ledger_bookings WHERE substr(month, 1, 4) = (SELECT yr FROM y) GROUP BY ticket_id"""

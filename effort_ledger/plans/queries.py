@@ -390,3 +390,19 @@ def frequent_tickets(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return analytics.frequent_tickets(_ledger(spark, data_dir).ledger_bookings, share)
 
 
+
+
+def description_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.description_drift(_ledger(spark, data_dir).ledger_bookings)
+
+
+def latest_booked_year(bookings: DataFrame) -> int:
+    """The year of the latest stored month (one number from an aggregate)."""
+    row = bookings.agg(F.max("month").alias("m")).collect()[0]
+    return int(row["m"][:4]) if row["m"] else 0
+
+
+def ticket_hours_pivot(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Hours per ticket per month of ``year``; by default the latest year with bookings."""
+    bookings = _ledger(spark, data_dir).ledger_bookings
+    return analytics.ticket_hours_pivot(bookings, year or latest_booked_year(bookings))

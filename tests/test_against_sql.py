@@ -73,6 +73,8 @@ PAIRS = [
     (q.ticket_activity_span, report_sql.TICKET_ACTIVITY_SPAN_SQL),
     (q.duplicate_booking_contents, report_sql.DUPLICATE_BOOKING_CONTENTS_SQL),
     (q.monthly_hours_change, report_sql.MONTHLY_HOURS_CHANGE_SQL),
+    (q.description_drift, report_sql.DESCRIPTION_DRIFT_SQL),
+    (q.ticket_hours_pivot, report_sql.TICKET_HOURS_PIVOT_LATEST_YEAR_SQL),
 ]
 
 # Queries also checked on the tables with nulls, repeated rows and repeated keys.
@@ -99,3 +101,13 @@ def test_small_tables(spark, data_root, fn, sql):
                          ids=[fn.__name__ for fn, _ in PAIRS if fn in ODD])
 def test_odd_tables(spark, data_root, fn, sql):
     check(spark, f"{data_root}/odd", fn, sql)
+
+
+def test_ticket_hours_pivot(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    for year in (2019, 2025):
+        fn = q.ticket_hours_pivot
+        df = fn(spark, data_dir, year=year)
+        expected = duckdb_rows(data_dir, report_sql.ticket_hours_pivot_sql(year), df.columns)
+        diff = bag_difference([tuple(r) for r in df.collect()], expected)
+        assert not diff, diff
