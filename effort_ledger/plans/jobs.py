@@ -122,17 +122,22 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
 
 
 def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
-                       hours_per_day: float = budgets.HOURS_PER_DAY) -> DataFrame:
+                       hours_per_day: float = budgets.HOURS_PER_DAY,
+                       validation: DataFrame | None = None) -> DataFrame:
     """Apply all valid budget files to the current ticket snapshot; return the new snapshot.
 
     Invalid files and rows with invalid amounts are quarantined, rows whose key matches no
     ticket are written to the rejects table, and per-file unmatched counts are recorded.
+    ``validation`` may pass verdicts already staged by a timesheet import of the same run.
     """
     wh = Warehouse(spark, warehouse)
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     current = wh.tickets.read()
     pipe = Pipeline(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
-    validate_and_quarantine(wh, pipe)
+    if validation is None:
+        validate_and_quarantine(wh, pipe)
+    else:
+        pipe.use(validation=validation)
     wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
     normalised = wh.stage(pipe.normalised_budgets, "normalised_budgets")
     pipe.use(normalised_budgets=normalised)
@@ -143,9 +148,13 @@ def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
 
 
 def refresh_ledger_job(spark: SparkSession, inputs: Inputs, warehouse: str) -> DataFrame:
-    """Timesheets, then budgets, then the variance report from the refreshed tables."""
-    import_timesheets_job(spark, inputs, warehouse)
-    ticket_table = import_budgets_job(spark, inputs, warehouse)
+    """Timesheets, then budgets, then the variance report from the refreshed tables.
+
+    Both imports share one validation of the incoming files.
+    """
+    pipe = Pipeline(inputs)
+    import_timesheets_job(spark, inputs, warehouse, pipe=pipe)
+    ticket_table = import_budgets_job(spark, inputs, warehouse, validation=pipe.validation)
     wh = Warehouse(spark, warehouse)
     out = wh.path("report")
     write_table(report.variance_report(wh.bookings.read(), ticket_table), out)
