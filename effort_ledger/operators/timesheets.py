@@ -1,8 +1,8 @@
 """Timesheet import: labels, cleaning, month replacement and the resulting bookings table.
 
-The reference behaviour is file by file: before a file's rows are appended, every stored row
-of the month of the file's first kept row is deleted. Replayed in file order this equals a
-set rule that needs no loop over files: a row of month ``m`` from file ``f`` survives unless a
+Files are applied one after another: before a file's rows are appended, every stored row of
+the month of the file's first kept row is deleted. Replayed in file order this equals a set
+rule that needs no loop over files: a row of month ``m`` from file ``f`` survives unless a
 valid file ``g > f`` has first-row month ``m``. The rule needs one small table, the highest
 such ``g`` per month (the *cut*), which has at most one row per calendar month and is
 broadcast, so the bookings themselves never shuffle for the import.
