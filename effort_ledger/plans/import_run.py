@@ -18,7 +18,7 @@ from effort_ledger.operators import budgets, report, tickets, timesheets, valida
 from effort_ledger.sources.tables import Inputs
 
 
-class Pipeline:
+class ImportRun:
     """Derived tables of one import run over ``inputs``."""
 
     def __init__(self, inputs: Inputs, prefixes: Sequence[str] = TICKET_PREFIXES,
@@ -27,7 +27,7 @@ class Pipeline:
         self.prefixes = tuple(prefixes)
         self.hours_per_day = hours_per_day
 
-    def use(self, **tables: DataFrame) -> "Pipeline":
+    def use(self, **tables: DataFrame) -> "ImportRun":
         """Replace derived tables by staged copies, e.g. ``use(clean_bookings=staged)``."""
         for name, df in tables.items():
             if not isinstance(getattr(type(self), name, None), cached_property):

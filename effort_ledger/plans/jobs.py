@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from effort_ledger import schemas
 from effort_ledger.operators import audit, budgets, report, tickets, timesheets
-from effort_ledger.plans.pipeline import Pipeline
+from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.sources.store import (
     BookingsTable, PerFileTable, TicketSnapshots, read_back, write_table)
 from effort_ledger.sources.tables import Inputs
@@ -62,7 +62,7 @@ class Warehouse:
         self.tickets.seed(ledger_tickets)
 
 
-def validate_and_quarantine(wh: Warehouse, pipe: Pipeline) -> DataFrame:
+def validate_and_quarantine(wh: Warehouse, pipe: ImportRun) -> DataFrame:
     """Validate every incoming file, stage the verdicts and quarantine invalid files."""
     validation = wh.stage(pipe.validation, "validation")
     pipe.use(validation=validation)
@@ -86,7 +86,7 @@ def _month_filter(months: list):
 
 def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
                           replace: str = FIRST_ROW_MONTH, keep_budgets: bool = False,
-                          pipe: Pipeline | None = None) -> DataFrame:
+                          pipe: ImportRun | None = None) -> DataFrame:
     """Import all valid incoming timesheet files onto the stored bookings and tickets.
 
     ``replace`` is ``first_row_month`` (a file replaces the month of its first kept row, as
@@ -97,7 +97,7 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     stored = wh.bookings.read()
     stored_tickets = wh.tickets.read()
-    pipe = pipe or Pipeline(inputs)
+    pipe = pipe or ImportRun(inputs)
     pipe.inputs = inputs.replace(ledger_bookings=stored, ledger_tickets=stored_tickets)
     validate_and_quarantine(wh, pipe)
 
@@ -133,7 +133,7 @@ def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     wh = Warehouse(spark, warehouse)
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     current = wh.tickets.read()
-    pipe = Pipeline(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
+    pipe = ImportRun(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
     if validation is None:
         validate_and_quarantine(wh, pipe)
     else:
@@ -152,7 +152,7 @@ def refresh_ledger_job(spark: SparkSession, inputs: Inputs, warehouse: str) -> D
 
     Both imports share one validation of the incoming files.
     """
-    pipe = Pipeline(inputs)
+    pipe = ImportRun(inputs)
     import_timesheets_job(spark, inputs, warehouse, pipe=pipe)
     ticket_table = import_budgets_job(spark, inputs, warehouse, validation=pipe.validation)
     wh = Warehouse(spark, warehouse)
@@ -184,7 +184,7 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
     wh = Warehouse(spark, warehouse)
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     stored = wh.bookings.read()
-    pipe = Pipeline(inputs.replace(ledger_bookings=stored))
+    pipe = ImportRun(inputs.replace(ledger_bookings=stored))
     validate_and_quarantine(wh, pipe)
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
     months = _month_list(clean.select("month"))

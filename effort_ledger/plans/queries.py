@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from effort_ledger.operators import analytics, audit, budgets, report, tickets, timesheets
 from effort_ledger.plans import jobs
-from effort_ledger.plans.pipeline import Pipeline
+from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.session import new_run_dir
 from effort_ledger.sources.tables import FILE_BROADCAST_LIMIT, Inputs
 
 
-def _pipe(spark: SparkSession, data_dir: str) -> Pipeline:
-    return Pipeline(Inputs.load(spark, data_dir))
+def _pipe(spark: SparkSession, data_dir: str) -> ImportRun:
+    return ImportRun(Inputs.load(spark, data_dir))
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> Inputs:
@@ -127,7 +127,7 @@ def replay_import_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                             pipe.clean_bookings, pipe.first_row_month)
 
 
-def middle_valid_timesheet(pipe: Pipeline) -> int:
+def middle_valid_timesheet(pipe: ImportRun) -> int:
     """The median file position among valid timesheet files (one number from the manifest)."""
     row = pipe.valid_timesheets.agg(
         F.percentile_approx("file_seq", 0.5, 10_000).alias("mid")).collect()[0]

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from effort_ledger.plans import jobs
-from effort_ledger.plans.pipeline import Pipeline
+from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.sources.tables import Inputs
 
 
@@ -22,6 +22,6 @@ def test_sequential_imports_equal_one_import(spark, data_root, scratch):
                           timesheet_rows=inp.timesheet_rows.where(F.col("file_seq") == seq))
         jobs.import_timesheets_job(spark, one, scratch)
     wh = jobs.Warehouse(spark, scratch)
-    pipe = Pipeline(inp)
+    pipe = ImportRun(inp)
     assert bag(wh.bookings.read()) == bag(pipe.bookings)
     assert bag(wh.tickets.read()) == bag(pipe.merged_tickets)
