@@ -163,3 +163,30 @@ def ticket_hours_pivot(bookings: DataFrame, year: int) -> DataFrame:
     pivoted = in_year.groupBy("ticket_id").pivot("month", months).agg(F.sum("hours"))
     return pivoted.select("ticket_id", *[F.col(m).alias(c) for m, c in zip(months, MONTH_COLUMNS)],
                           sum(F.coalesce(F.col(m), F.lit(0.0)) for m in months).alias("year_hours"))
+
+
+def stale_budgets(bookings: DataFrame, tickets: DataFrame, months: int = 3) -> DataFrame:
+    """Budgeted tickets with no booking in the last ``months`` stored months.
+
+    The window ends at the latest month in the stored bookings, so the answer depends on the
+    data, not on the day it runs. Tickets never booked in a dated month have a null
+    ``last_month`` and are stale too: their budget is unused. The latest month is a scalar
+    subquery in the plan; bookings are aggregated per ticket before the join, so both join
+    sides hold one row per ticket.
+    """
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    # Months as a running count (year * 12 + month - 1): the window test is integer arithmetic
+    # and the latest month is read once.
+    index = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    indexed = bookings.withColumn("month_index", index)
+    latest = indexed.agg(F.max("month_index")).scalar()
+    per_ticket = indexed.groupBy("ticket_id").agg(
+        F.max("month_index").alias("last_index"), F.sum("hours").alias("spent_hours"))
+    last = F.col("last_index")
+    return (tickets.where(F.col("budget_hours") != 0)
+            .join(per_ticket, "ticket_id", "left")
+            .where(last.isNull() | (last <= latest - F.lit(months)))
+            .withColumn("last_month", F.when(last.isNotNull(), F.format_string(
+                "%04d-%02d", F.floor(last / 12).cast("int"), last % 12 + 1)))
+            .select("ticket_id", "description", "budget_hours", "spent_hours", "last_month"))

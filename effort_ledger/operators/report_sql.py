@@ -133,3 +133,19 @@ SELECT ticket_id, """ + ", ".join(
     for m in range(1, 13)) + """,
   coalesce(sum(hours), 0.0) AS year_hours
 FROM ledger_bookings WHERE substr(month, 1, 4) = (SELECT yr FROM y) GROUP BY ticket_id"""
+
+
+def stale_budgets_sql(months: int = 3) -> str:
+    """Budgeted tickets whose last dated booking is before the last ``months`` stored months."""
+    return f"""
+WITH cut AS (
+  SELECT strftime(CAST(max(month) || '-01' AS DATE) - INTERVAL {months - 1} MONTH, '%Y-%m') AS c
+  FROM ledger_bookings),
+b AS (SELECT ticket_id, max(month) AS last_month, sum(hours) AS spent_hours
+      FROM ledger_bookings GROUP BY ticket_id)
+SELECT t.ticket_id, t.description, t.budget_hours, b.spent_hours, b.last_month
+FROM ledger_tickets t LEFT JOIN b USING (ticket_id)
+WHERE t.budget_hours <> 0 AND (b.last_month IS NULL OR b.last_month < (SELECT c FROM cut))"""
+
+
+STALE_BUDGETS_SQL = stale_budgets_sql()

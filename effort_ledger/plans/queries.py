@@ -390,8 +390,6 @@ def frequent_tickets(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return analytics.frequent_tickets(_ledger(spark, data_dir).ledger_bookings, share)
 
 
-
-
 def description_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.description_drift(_ledger(spark, data_dir).ledger_bookings)
 
@@ -406,3 +404,9 @@ def ticket_hours_pivot(spark: SparkSession, data_dir: str, year: int | None = No
     """Hours per ticket per month of ``year``; by default the latest year with bookings."""
     bookings = _ledger(spark, data_dir).ledger_bookings
     return analytics.ticket_hours_pivot(bookings, year or latest_booked_year(bookings))
+
+
+def stale_budgets(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Budgeted tickets unbooked in the last ``months`` stored months, to release their budget."""
+    inp = _ledger(spark, data_dir)
+    return analytics.stale_budgets(inp.ledger_bookings, inp.ledger_tickets, months)

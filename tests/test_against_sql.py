@@ -75,13 +75,15 @@ PAIRS = [
     (q.monthly_hours_change, report_sql.MONTHLY_HOURS_CHANGE_SQL),
     (q.description_drift, report_sql.DESCRIPTION_DRIFT_SQL),
     (q.ticket_hours_pivot, report_sql.TICKET_HOURS_PIVOT_LATEST_YEAR_SQL),
+    (q.stale_budgets, report_sql.STALE_BUDGETS_SQL),
 ]
 
 # Queries also checked on the tables with nulls, repeated rows and repeated keys.
 ODD = {q.import_timesheets, q.merge_tickets, q.import_budgets, q.refresh_ledger,
        q.validate_source_files, q.clean_bookings, q.normalise_budgets, q.budget_file_summary,
        q.timesheet_file_quality, q.replay_import_history, q.budget_history, q.loaded_months,
-       q.invalid_budget_amounts, q.variance_report, q.duplicate_deliveries, q.import_audit}
+       q.invalid_budget_amounts, q.variance_report, q.duplicate_deliveries, q.import_audit,
+       q.stale_budgets}
 
 
 def check(spark, data_dir, fn, sql):
@@ -111,3 +113,12 @@ def test_ticket_hours_pivot(spark, data_root):
         expected = duckdb_rows(data_dir, report_sql.ticket_hours_pivot_sql(year), df.columns)
         diff = bag_difference([tuple(r) for r in df.collect()], expected)
         assert not diff, diff
+
+
+def test_stale_budgets_window_lengths(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    for months in (1, 12, 100):
+        df = q.stale_budgets(spark, data_dir, months=months)
+        expected = duckdb_rows(data_dir, report_sql.stale_budgets_sql(months), df.columns)
+        diff = bag_difference([tuple(r) for r in df.collect()], expected)
+        assert not diff, diff

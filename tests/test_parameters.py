@@ -51,3 +51,26 @@ def test_days_to_hours_parameter(spark, data_root):
            for r in q.days_to_hours(spark, data_dir, hours_per_day=6).collect()}
     assert eight.keys() == six.keys()
     assert all(abs(eight[k] / 8 - six[k] / 6) < 1e-9 for k in eight)
+
+
+def test_stale_budgets_small_rows(spark):
+    from effort_ledger.operators import analytics
+    from effort_ledger.schemas import BOOKINGS, TICKETS
+    bookings = spark.createDataFrame([
+        ("A-1", "recent", "2024-02", 2.0, 1, 1),
+        ("A-2", "old", "2023-11", 3.0, 1, 2),
+        ("A-2", "old", None, 1.0, 1, 3),
+        ("A-3", "edge", "2023-12", 4.0, 1, 4),
+        ("A-4", "undated", None, 5.0, 1, 5),
+        ("A-5", "unbudgeted", "2020-01", 1.0, 1, 6),
+    ], BOOKINGS)
+    tickets = spark.createDataFrame([
+        ("A-1", "recent", 10.0), ("A-2", "old", 8.0), ("A-3", "edge", -2.0),
+        ("A-4", "undated", 1.0), ("A-5", "unbudgeted", 0.0), ("A-6", "never", 7.0),
+    ], TICKETS)
+    got = {tuple(r) for r in analytics.stale_budgets(bookings, tickets, months=3).collect()}
+    # The window is 2023-12 .. 2024-02: A-3 is inside it, A-2 is before it.
+    assert got == {("A-2", "old", 8.0, 4.0, "2023-11"), ("A-4", "undated", 1.0, 5.0, None),
+                   ("A-6", "never", 7.0, None, None)}
+    one = {r.ticket_id for r in analytics.stale_budgets(bookings, tickets, months=1).collect()}
+    assert one == {"A-2", "A-3", "A-4", "A-6"}
