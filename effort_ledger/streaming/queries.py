@@ -16,10 +16,11 @@ from effort_ledger.streaming.ledger_stream import LedgerStream, run_stream
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, inputs: tuple[str, ...],
-         merge_booked_tickets: bool = True) -> LedgerStream:
+         merge_booked_tickets: bool = True, validate_only: bool = False) -> LedgerStream:
     ledger = Inputs.load(spark, data_dir)
     state = LedgerStream(spark, new_run_dir(spark, job), ledger.ledger_bookings,
-                         ledger.ledger_tickets, merge_booked_tickets=merge_booked_tickets)
+                         ledger.ledger_tickets, merge_booked_tickets=merge_booked_tickets,
+                         validate_only=validate_only)
     base = data_dir.rstrip("/")
     run_stream(spark, {name: f"{base}/{name}.parquet" for name in inputs}, state)
     return state
@@ -36,8 +37,10 @@ def stream_budget_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "stream_file_validation",
-                ("source_files", "timesheet_rows", "budget_rows")).validation()
+    """Verdicts per file as manifests and timesheet rows stream in. Budget rows play no part
+    in a verdict (budget files are judged by their manifest row), so they are not read."""
+    return _run(spark, data_dir, "stream_file_validation", ("source_files", "timesheet_rows"),
+                validate_only=True).validation()
 
 
 def stream_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
