@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from effort_ledger.llm.frames import with_results
 
 MARK = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 _NEVER = 1 << 60
 _RUNS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -50,7 +50,8 @@ class PieceTransducer:
     """Compiled form of a byte-pair SentencePiece model with byte fallback.
 
     ``ends`` and ``heads`` hold, for each piece, its last and first part at every stage of its
-    own merging, each with the rank of the merge that swallows it.
+    own merging, each with the rank of the merge that swallows it. ``starts`` holds every
+    beginning of a piece, ``joints`` every two neighbouring characters inside one.
     """
 
     ids: dict[str, int]
@@ -59,7 +60,8 @@ class PieceTransducer:
     outputs: list[bytes]
     ends: dict[str, list[tuple[str, int]]]
     heads: dict[str, list[tuple[str, int]]]
-    longest: int
+    starts: set[str]
+    joints: set[str]
     prefixed: bool
     follows: dict[tuple[str, str], bool] = field(default_factory=dict)
     known: dict[str, bytes] = field(default_factory=dict)
@@ -94,17 +96,17 @@ class PieceTransducer:
                     first.append((left, rank, left + right))
             ends[piece] = [(part, rank) for part, rank, _ in last] + [(piece, _NEVER)]
             heads[piece] = [(part, rank) for part, rank, _ in first] + [(piece, _NEVER)]
-        return cls(normal, ranks, bytes_at, outputs, ends, heads, max(map(len, normal)),
+        starts = {piece[:end] for piece in normal for end in range(1, len(piece) + 1)}
+        joints = {piece[at: at + 2] for piece in normal for at in range(len(piece) - 1)}
+        return cls(normal, ranks, bytes_at, outputs, ends, heads, starts, joints,
                    rules.add_dummy_prefix)
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the joined text of two pieces keeps their border."""
-        found = self.follows.get((left, right))
-        if found is None:
-            found = self._keeps_border(self.ends[left], self.heads[right])
-            if len(self.follows) > CACHED_WORDS:
-                self.follows.clear()
-            self.follows[left, right] = found
+        found = self._keeps_border(self.ends[left], self.heads[right])
+        if len(self.follows) > CACHED_WORDS:
+            self.follows.clear()
+        self.follows[left, right] = found
         return found
 
     def _keeps_border(self, ends: list[tuple[str, int]], heads: list[tuple[str, int]]) -> bool:
@@ -123,37 +125,55 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the one path of finite weight through the lattice of a normalised text."""
-        size, ids, longest = len(text), self.ids, self.longest
-        #: Per position: the piece that ends there (None after raw bytes), and where it starts.
-        state: list[tuple[str | None, int] | None] = [None] * (size + 1)
-        state[0] = (None, 0)
-        for end in range(1, size + 1):
-            for start in range(max(0, end - longest), end):
-                before = state[start]
-                if before is None:
-                    continue
+        size, ids, starts, follows = len(text), self.ids, self.starts, self.follows
+        #: Per position: the piece that ends there ("" after raw bytes), and where it begins.
+        state: list[tuple[str, int] | None] = [None] * (size + 1)
+        state[0] = ("", 0)
+        for start in range(size):
+            if state[start] is None:
+                continue
+            before = state[start][0]
+            for end in range(start + 1, size + 1):
                 piece = text[start:end]
-                if piece in ids and (before[0] is None or self.may_follow(before[0], piece)):
-                    state[end] = (piece, start)
+                if piece not in starts:
                     break
-            else:
-                if text[end - 1] not in ids:
-                    state[end] = (None, end - 1)
+                if state[end] is None and piece in ids:
+                    allowed = not before or follows.get((before, piece))
+                    if allowed is None:
+                        allowed = self.may_follow(before, piece)
+                    if allowed:
+                        state[end] = (piece, start)
+            if text[start] not in ids:
+                state[start + 1] = ("", start)
         path, end = [], size
         while end:
             piece, start = state[end]
-            path += ([ids[piece]] if piece is not None else
+            path += ([ids[piece]] if piece else
                      [self.byte_ids[value] for value in reversed(text[start:end].encode())])
             end = start
         return path[::-1]
 
     def _encode_part(self, part: str) -> bytes:
-        codes = np.array(self.shortest_path(part), np.int32).tobytes()
+        """Encode a part and remember it. No piece covers two characters that are no joint, so
+        the part falls apart there, and words that differ in punctuation share their search."""
+        cuts = [0, *(at for at in range(1, len(part)) if part[at - 1: at + 1] not in self.joints),
+                len(part)]
+        codes = []
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            bit = part[start:end]
+            code = self.known.get(bit)
+            if code is None:
+                code = np.array(self.shortest_path(bit), np.int32).tobytes()
+                self._remember(bit, code)
+            codes.append(code)
+        self._remember(part, code := b"".join(codes))
+        return code
+
+    def _remember(self, part: str, code: bytes) -> None:
         if len(part) <= CACHED_LENGTH:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            self.known[part] = codes
-        return codes
+            self.known[part] = code
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as 32-bit integers. No piece has a mark behind another character, so a

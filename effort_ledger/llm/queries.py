@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effort_ledger.llm.hamming_search import nearest_embeddings
 from effort_ledger.llm.language import fit_languages, identify_language
 from effort_ledger.llm.mixing import mix_sources
+from effort_ledger.llm.pages import extract_pages
 from effort_ledger.llm.pieces import decode_pieces, encode_pieces
+from effort_ledger.llm.quality import judge_quality
 from effort_ledger.llm.repeated_passages import remove_repeated_passages
 from effort_ledger.llm.simhash import near_duplicates
+from effort_ledger.llm.token_files import read_token_digests, write_token_files
+from effort_ledger.llm.urls import judge_urls
+from effort_ledger.session import new_run_dir
+
+#: Listed sections of the web: what to block, and exceptions to it.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
+             ("allow", "org/fr/"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +67,33 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and the text that those ids decode to."""
     ids = encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return decode_pieces(ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files and return what the files hold, as digests."""
+    path = new_run_dir(spark, "token_files")
+    write_token_files(_table(spark, data_dir, "documents"), path,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
+    return read_token_digests(spark, path)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and quality verdict of each document."""
+    return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each page."""
+    return (extract_pages(_table(spark, data_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule or template."""
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every fiftieth one, by Hamming distance of sign codes."""
+    return nearest_embeddings(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=10)

@@ -36,6 +36,11 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _SPACES[data]
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Offsets of the first byte of each word of a text given as an array of bytes."""
     inside = ~_SPACES[data]
