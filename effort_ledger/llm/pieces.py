@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from effort_ledger.llm.frames import with_results
 
 MARK = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 _NEVER = 1 << 60
 _RUNS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -65,6 +65,7 @@ class PieceTransducer:
     prefixed: bool
     follows: dict[tuple[str, str], bool] = field(default_factory=dict)
     known: dict[str, bytes] = field(default_factory=dict)
+    older: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, model_file: str) -> PieceTransducer:
@@ -156,12 +157,16 @@ class PieceTransducer:
     def _encode_part(self, part: str) -> bytes:
         """Encode a part and remember it. No piece covers two characters that are no joint, so
         the part falls apart there, and words that differ in punctuation share their search."""
+        code = self.older.get(part)
+        if code is not None:  # frequent parts outlive a full memory
+            self._remember(part, code)
+            return code
         cuts = [0, *(at for at in range(1, len(part)) if part[at - 1: at + 1] not in self.joints),
                 len(part)]
         codes = []
         for start, end in zip(cuts, cuts[1:], strict=False):
             bit = part[start:end]
-            code = self.known.get(bit)
+            code = self.known.get(bit) or self.older.get(bit)
             if code is None:
                 code = np.array(self.shortest_path(bit), np.int32).tobytes()
                 self._remember(bit, code)
@@ -172,7 +177,7 @@ class PieceTransducer:
     def _remember(self, part: str, code: bytes) -> None:
         if len(part) <= CACHED_LENGTH:
             if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             self.known[part] = code
 
     def encode(self, text: str | None) -> bytes:

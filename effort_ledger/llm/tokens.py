@@ -10,8 +10,14 @@ import numpy as np
 
 #: A space before a visible character always starts a new pre-token, so texts fall apart there.
 _BORDER = re.compile(r" (?=\S)")
+#: So does a single line break between visible characters. It is a token of its own, and the word
+#: behind it has no space in front. A private character marks such words.
+_LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+_AFTER_BREAK = "\ue000"
+#: Signs that never join the letters in front of them.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[]^`{|}~"
 _PLAIN = re.compile(r"\S+")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 
 
@@ -31,33 +37,60 @@ class WordTokenizer:
                         and not splitter.get("add_prefix_space") and not rules.get("normalizer"))
         self.library = None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"library": None, "known": {}}
+        return self.__dict__ | {"library": None, "known": {}, "older": {}, "signs": {}}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(item.ids, np.uint32) for item in found]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words. Plain ones go to the library as the lines of one text, since a
-        single line break is a token of its own."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
+        """Encode new words; those that differ in their last signs share the letters' ids."""
+        recent = self.older.keys() & words  # frequent words outlive a full memory
+        self.known.update((word, self.older[word]) for word in recent)
+        words = words - recent
+        signed, alone = [], set()
+        for word in words:
+            letters = word.rstrip(_SIGNS)
+            if len(letters) < len(word) and letters.replace(_AFTER_BREAK, "", 1).isalpha():
+                signed.append((word, letters, word[len(letters):]))
+                alone.add(letters)
+            else:
+                alone.add(word)
+        self._learn_alone(alone.difference(self.known))
+        signs = list({ends for _, _, ends in signed}.difference(self.signs))
+        for ends, ids in zip(signs, self._whole(signs), strict=True):
+            self.signs[ends] = ids.tobytes()
+        for word, letters, ends in signed:
+            self.known[word] = self.known[letters] + self.signs[ends]
+
+    def _learn_alone(self, words: set[str]) -> None:
+        """Plain words go to the library as the lines of one text."""
         plain = [word for word in words if _PLAIN.fullmatch(word)]
         others = [word for word in words if not _PLAIN.fullmatch(word)]
         if plain:
-            ids = self._whole([" " + "\n ".join(plain)])[0]
+            ids = self._whole(["\n".join(word[1:] if word[0] == _AFTER_BREAK else " " + word
+                                         for word in plain)])[0]
             breaks = np.flatnonzero(ids == self.line_break).tolist()
             if len(breaks) == len(plain) - 1:
-                data = ids.tobytes()
+                data, line_break = ids.tobytes(), self.line_break.tobytes()
                 for word, start, end in zip(plain, [-1, *breaks], [*breaks, len(ids)], strict=True):
-                    self.known[word] = data[4 * start + 4: 4 * end]
+                    code = data[4 * start + 4: 4 * end]
+                    self.known[word] = line_break + code if word[0] == _AFTER_BREAK else code
             else:
                 others += plain
-        for word, ids in zip(others, self._whole([" " + word for word in others]), strict=True):
+        texts = ["\n" + word[1:] if word[0] == _AFTER_BREAK else " " + word for word in others]
+        for word, ids in zip(others, self._whole(texts), strict=True):
             self.known[word] = ids.tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        if _AFTER_BREAK in text:
+            return [text]  # rare: the library takes the text whole
+        return _BORDER.split(_LINE_BREAK.sub(" " + _AFTER_BREAK, text))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null."""
         if self.library is None:
@@ -70,12 +103,13 @@ class WordTokenizer:
             return [ids.tobytes() for ids in self._whole([text or "" for text in texts])]
         results = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [_BORDER.split(text or "") for text in texts[at: at + TEXTS_AT_ONCE]]
+            split = [self._split(text or "") for text in texts[at: at + TEXTS_AT_ONCE]]
             firsts = self._whole([words[0] for words in split])
             rest = [words[1:] for words in split]
             new = set().union(*rest).difference(self.known)
             if new:
                 if len(self.known) + len(new) > CACHED_WORDS:
+                    self.older, self.known = self.known, {}
                     new = set().union(*rest)
                 self._learn(new)
             results += [first.tobytes() + b"".join(map(self.known.__getitem__, words))
