@@ -18,8 +18,11 @@ from effort_ledger.llm.simhash import near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; ``lang`` becomes the identified language."""
+    """Drop documents without text in any language; ``lang`` becomes the identified language.
+    Without a single labelled text there is nothing to learn, and all documents stay."""
     model = fit_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs
     found = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -91,7 +91,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, landmarks: int =
 
     The model is fitted on about ``sample_rows`` rows, drawn evenly per language by a hash of
     the row, and holds at most ``landmarks`` of them as landmarks. Both bounds are independent
-    of the number of rows. Raises ValueError if no labelled row has a letter.
+    of the number of rows. Without a labelled row that has a letter, the model knows no language.
     """
     rows = labelled.where("lang is not null and text is not null")
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
@@ -107,7 +107,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, landmarks: int =
               .select("lang", distinct("text").alias("found")).toLocalIterator()
               if row["found"]]
     if not sample:
-        raise ValueError("no labelled text with a letter to learn from")
+        return LanguageModel([], np.zeros(1 << FEATURE_BITS, np.int32), np.zeros((1, 0), np.float32))
     languages = sorted({lang for lang, _ in sample})
     sample.sort(key=lambda item: item[0])
     marks = np.unique(np.linspace(0, len(sample) - 1, min(landmarks, len(sample))).astype(int))
@@ -130,7 +130,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` (text, any others) with the columns lang_pred and score.
 
     Only the text, all of it, decides. lang_pred is a language the model learned, or ``und`` if
-    the text is null or has no letter; score is 0 for those and else lies between 0 and 1.
+    the text is null or has no letter, or if the model knows no language; score is 0 for those and
+    else lies between 0 and 1.
     Existing columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -139,6 +140,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names, scores = [], []
         for at in range(0, len(texts), ROWS_AT_ONCE):
             values, lettered = shared.value.scores(texts[at: at + ROWS_AT_ONCE].to_pylist())
+            if not shared.value.languages:
+                names += [UNDETERMINED] * len(values)
+                scores.append(np.zeros(len(values)))
+                continue
             best = values.argmax(axis=1)
             names += [shared.value.languages[b] if has else UNDETERMINED
                       for b, has in zip(best, lettered, strict=True)]

@@ -32,17 +32,21 @@ _NEVER = 1 << 60
 _RUNS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
-def _merge(text: str, ranks: dict[str, int]) -> tuple[list[str], list[tuple[str, str, int]]]:
-    """Merge a short text pair by pair, best rank first; the parts and the merges made."""
-    parts, merges = list(text), []
+def _merge(piece: str, ranks: dict[str, int]) -> tuple[list, list]:
+    """Merge the characters of a piece pair by pair, best rank first. Returns what stands at its
+    end and at its beginning over time: each part with the rank of the merge that swallows it."""
+    parts, ends, heads = list(piece), [], []
     while len(parts) > 1:
         rank, at = min((ranks.get(parts[i] + parts[i + 1], _NEVER), i)
                        for i in range(len(parts) - 1))
         if rank == _NEVER:
             break
-        merges.append((parts[at], parts[at + 1], rank))
+        if at + 2 == len(parts):
+            ends.append((parts[-1], rank))
+        if at == 0:
+            heads.append((parts[0], rank))
         parts[at: at + 2] = [parts[at] + parts[at + 1]]
-    return parts, merges
+    return [*ends, (piece, _NEVER)], [*heads, (piece, _NEVER)]
 
 
 @dataclass
@@ -89,14 +93,7 @@ class PieceTransducer:
             outputs[at] = bytes([value])
         ends, heads = {}, {}
         for piece in normal:
-            last, first = [], []
-            for left, right, rank in _merge(piece, ranks)[1]:
-                if piece.endswith(left + right) and (not last or right == last[-1][2]):
-                    last.append((right, rank, left + right))
-                if piece.startswith(left + right) and (not first or left == first[-1][2]):
-                    first.append((left, rank, left + right))
-            ends[piece] = [(part, rank) for part, rank, _ in last] + [(piece, _NEVER)]
-            heads[piece] = [(part, rank) for part, rank, _ in first] + [(piece, _NEVER)]
+            ends[piece], heads[piece] = _merge(piece, ranks)
         starts = {piece[:end] for piece in normal for end in range(1, len(piece) + 1)}
         joints = {piece[at: at + 2] for piece in normal for at in range(len(piece) - 1)}
         return cls(normal, ranks, bytes_at, outputs, ends, heads, starts, joints,
