@@ -14,10 +14,6 @@ from effort_ledger.functions.dates import previous_month
 from effort_ledger.functions.labels import project_of
 from effort_ledger.operators.report import variance_report
 
-# Relative standard deviation of the distinct-count sketch, and the estimate up to which the
-# exact count is used instead (the sketch is not exact for small groups).
-DISTINCT_RSD = 0.01
-EXACT_DISTINCT_UP_TO = 200
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
@@ -97,21 +93,9 @@ def project_budget_summary(bookings: DataFrame, tickets: DataFrame) -> DataFrame
 
 
 def approx_tickets_per_month(bookings: DataFrame) -> DataFrame:
-    """Distinct tickets per month from a HyperLogLog++ sketch; small months counted exactly.
-
-    Months whose estimate is small are recounted exactly over their own rows only; the month
-    list is at most one row per calendar month, so it is broadcast.
-    """
-    est = bookings.groupBy("month").agg(
-        F.approx_count_distinct("ticket_id", DISTINCT_RSD).alias("estimate"))
-    small = est.where(F.col("estimate") <= EXACT_DISTINCT_UP_TO).select(
-        F.col("month").alias("small_month"))
-    exact = (bookings.join(F.broadcast(small), F.col("month").eqNullSafe(F.col("small_month")),
-                           "left_semi")
-             .groupBy("month").agg(F.countDistinct("ticket_id").alias("exact"))
-             .withColumnRenamed("month", "exact_month"))
-    joined = est.join(F.broadcast(exact), F.col("month").eqNullSafe(F.col("exact_month")), "left")
-    return joined.select("month", F.coalesce("exact", "estimate").cast("long").alias("tickets"))
+    """Distinct tickets per month. Copies of a ticket within a month combine before the shuffle, so
+    one scan gives exact counts at about the cost of a sketch."""
+    return bookings.groupBy("month").agg(F.countDistinct("ticket_id").alias("tickets"))
 
 
 def approx_hours_quantiles(bookings: DataFrame) -> DataFrame:
@@ -190,3 +174,20 @@ def stale_budgets(bookings: DataFrame, tickets: DataFrame, months: int = 3) -> D
             .withColumn("last_month", F.when(last.isNotNull(), F.format_string(
                 "%04d-%02d", F.floor(last / 12).cast("int"), last % 12 + 1)))
             .select("ticket_id", "description", "budget_hours", "spent_hours", "last_month"))
+
+
+def budget_runout(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Months until the budget of each partly spent ticket is used up, at the hours per month
+    since its first booking month up to the latest month in all bookings."""
+    spent = bookings.groupBy("ticket_id").agg(F.sum("hours").alias("spent_hours"),
+                                              F.min("month").alias("first_month"))
+    last_month = F.lit(bookings.agg(F.max("month")).first()[0])
+    number = lambda month: (F.substring(month, 1, 4).cast("long") * 12
+                            + F.substring(month, 6, 2).cast("long"))
+    return (tickets.select("ticket_id", "budget_hours").join(spent, "ticket_id")
+            .where("spent_hours > 0 and spent_hours < budget_hours and first_month is not null")
+            .withColumn("active_months", number(last_month) - number(F.col("first_month")) + 1)
+            .withColumn("hours_per_month", F.col("spent_hours") / F.col("active_months"))
+            .select("ticket_id", "budget_hours", "spent_hours", "active_months", "hours_per_month",
+                    ((F.col("budget_hours") - F.col("spent_hours")) / F.col("hours_per_month"))
+                    .alias("months_left")))

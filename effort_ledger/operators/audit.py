@@ -74,3 +74,16 @@ def timesheet_file_quality(manifest: DataFrame, labelled: DataFrame,
                    .select("file_seq").distinct())
     return with_labels.join(counts, "file_seq", "left").select(
         "file_seq", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in names])
+
+
+def workbooks_to_redeliver(manifest: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row per workbook (kind and name) whose latest delivery is invalid: that delivery, its
+    reason, and the last valid delivery, if any."""
+    deliveries = manifest.select("file_seq", "file_name", "received_at").join(verdicts, "file_seq")
+    latest = F.max_by(F.struct("file_seq", "received_at", "valid", "reason"), "file_seq")
+    return (deliveries.groupBy("file_kind", "file_name")
+            .agg(latest.alias("latest"),
+                 F.max(F.when(F.col("valid"), F.col("file_seq"))).alias("last_valid_seq"))
+            .where("not latest.valid")
+            .select("file_kind", "file_name", "latest.file_seq", "latest.received_at",
+                    "latest.reason", "last_valid_seq"))

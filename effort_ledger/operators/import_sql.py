@@ -239,3 +239,14 @@ FROM steps s JOIN deleted d USING (step)"""
 MONTHLY_HOURS_AFTER_IMPORT_SQL = IMPORT_CTES + """
 SELECT ticket_id, month, sum(hours) AS spent_hours, CAST(count(*) AS BIGINT) AS bookings
 FROM imported GROUP BY ALL"""
+
+WORKBOOKS_TO_REDELIVER_SQL = IMPORT_CTES + """
+SELECT m.file_kind, m.file_name, m.file_seq, m.received_at, v.reason,
+       (SELECT max(w.file_seq) FROM source_files o JOIN val w ON w.file_seq = o.file_seq
+        WHERE o.file_kind = m.file_kind AND o.file_name = m.file_name AND w.valid) AS last_valid_seq
+FROM (SELECT DISTINCT file_kind, file_name, file_seq, received_at FROM source_files) m
+JOIN val v ON v.file_seq = m.file_seq
+WHERE NOT v.valid AND NOT EXISTS (
+  SELECT 1 FROM source_files l
+  WHERE l.file_kind = m.file_kind AND l.file_name = m.file_name AND l.file_seq > m.file_seq)
+"""

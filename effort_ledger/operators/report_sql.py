@@ -149,3 +149,19 @@ WHERE t.budget_hours <> 0 AND (b.last_month IS NULL OR b.last_month < (SELECT c
 
 
 STALE_BUDGETS_SQL = stale_budgets_sql()
+
+BUDGET_RUNOUT_SQL = """
+WITH spent AS (
+  SELECT ticket_id, sum(hours) AS spent_hours, min(month) AS first_month
+  FROM ledger_bookings GROUP BY ticket_id
+), pace AS (
+  SELECT ticket_id, budget_hours, spent_hours,
+         date_diff('month', CAST(first_month || '-01' AS DATE),
+                   (SELECT CAST(max(month) || '-01' AS DATE) FROM ledger_bookings)) + 1 AS active_months
+  FROM ledger_tickets JOIN spent USING (ticket_id)
+  WHERE spent_hours > 0 AND spent_hours < budget_hours AND first_month IS NOT NULL
+)
+SELECT *, spent_hours / active_months AS hours_per_month,
+       (budget_hours - spent_hours) * active_months / spent_hours AS months_left
+FROM pace
+"""

@@ -85,6 +85,23 @@ def files_with_bad_dates(manifest: DataFrame, timesheet_rows: DataFrame,
             .select("file_seq").distinct())
 
 
+def _budget_reason() -> Column:
+    """Why a budget file is invalid, from its manifest row alone; null if it is valid."""
+    sheet_ok = F.coalesce(F.col("sheet_name") == BUDGET_SHEET, F.lit(False))
+    return (F.when(~sheet_ok, F.lit("missing_sheet"))
+            .when(~budget_headers_ok(), F.lit("missing_header")))
+
+
+def _verdicts(files: DataFrame, reason: Column) -> DataFrame:
+    return (files.select("file_seq", "file_kind", reason.alias("reason"))
+            .select("file_seq", "file_kind", F.col("reason").isNull().alias("valid"), "reason"))
+
+
+def validate_budget_files(manifest: DataFrame) -> DataFrame:
+    """``validate_source_files`` for the budget files; no timesheet row is read for them."""
+    return _verdicts(manifest.where(F.col("file_kind") == BUDGET), _budget_reason())
+
+
 def validate_source_files(manifest: DataFrame, timesheet_rows: DataFrame,
                           prefixes: Sequence[str] = TICKET_PREFIXES,
                           broadcast=lambda df: df) -> DataFrame:
@@ -100,15 +117,10 @@ def validate_source_files(manifest: DataFrame, timesheet_rows: DataFrame,
         F.when(kind == TIMESHEET,
                F.when(~timesheet_headers_ok(), F.lit("missing_header"))
                .when(F.col("has_bad_date"), F.lit("bad_date")))
-        .when(kind == BUDGET,
-              F.when(~F.coalesce(F.col("sheet_name") == BUDGET_SHEET, F.lit(False)),
-                     F.lit("missing_sheet"))
-              .when(~budget_headers_ok(), F.lit("missing_header")))
+        .when(kind == BUDGET, _budget_reason())
         .otherwise(F.lit("unknown_kind"))
     )
-    return (manifest.join(bad, "file_seq", "left")
-            .select("file_seq", "file_kind", reason.alias("reason"))
-            .select("file_seq", "file_kind", F.col("reason").isNull().alias("valid"), "reason"))
+    return _verdicts(manifest.join(bad, "file_seq", "left"), reason)
 
 
 def valid_files(validation: DataFrame, kind: str) -> DataFrame:

@@ -56,9 +56,15 @@ class ImportRun:
     def budget_layouts(self) -> DataFrame:
         return budgets.budget_layout(self.manifest)
 
+    @cached_property
+    def budget_validation(self) -> DataFrame:
+        """Verdicts of the budget files, from the manifest alone."""
+        return validation.validate_budget_files(self.manifest)
+
     @cached_property
     def valid_budgets(self) -> DataFrame:
-        return budgets.valid_budget_files(self.validation, self.per_file(self.budget_layouts))
+        return budgets.valid_budget_files(self.budget_validation,
+                                          self.per_file(self.budget_layouts))
 
     # -- timesheets --------------------------------------------------------------------
     @cached_property

@@ -10,7 +10,7 @@ stop part way, leaves the same tables.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from effort_ledger import schemas
 from effort_ledger.operators import audit, budgets, report, tickets, timesheets
 from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.sources.store import (
-    BookingsTable, PerFileTable, TicketSnapshots, read_back, write_table)
+    BookingsTable, PerFileTable, TicketSnapshots, exists, read_back, remove_folder,
+    write_table)
 from effort_ledger.sources.tables import Inputs
 
 FIRST_ROW_MONTH = "first_row_month"
@@ -32,6 +33,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    staged: list[str] = field(default_factory=list, repr=False)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -47,6 +49,9 @@ class Warehouse:
     def per_file(self, name: str) -> PerFileTable:
         return PerFileTable(self.spark, f"{self.root}/{name}")
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -54,23 +59,43 @@ class Warehouse:
         """Write ``df`` once under the staging folder and read it back."""
         target = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(target)
+        self.staged.append(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def remove_staged(self) -> None:
+        """Remove what this run staged, once the tables derived from it are written."""
+        while self.staged:
+            remove_folder(self.spark, self.staged.pop())
+
     def seed(self, ledger_bookings: DataFrame, ledger_tickets: DataFrame) -> None:
         """Create the stored tables from an existing ledger when the warehouse is empty."""
         self.bookings.seed(ledger_bookings)
         self.tickets.seed(ledger_tickets)
 
 
+def quarantine_files(wh: Warehouse, validation: DataFrame) -> None:
+    invalid = validation.where(~F.col("valid")).select("file_seq", "file_kind", "reason")
+    wh.per_file("quarantine/files").write(invalid)
+
+
 def validate_and_quarantine(wh: Warehouse, pipe: ImportRun) -> DataFrame:
     """Validate every incoming file, stage the verdicts and quarantine invalid files."""
     validation = wh.stage(pipe.validation, "validation")
     pipe.use(validation=validation)
-    invalid = validation.where(~F.col("valid")).select("file_seq", "file_kind", "reason")
-    wh.per_file("quarantine/files").write(invalid)
+    quarantine_files(wh, validation)
     return validation
 
 
+def record_new_counts(wh: Warehouse, counts: DataFrame) -> None:
+    """Record the counts of files that have none yet: those of their first import. Written
+    before the tickets change, they are the same after a stop at any point and a rerun."""
+    table = wh.path("audit/timesheet_imports")
+    if wh.has("audit/timesheet_imports"):
+        recorded = wh.spark.read.schema(schemas.TIMESHEET_COUNTS).parquet(table)
+        counts = wh.stage(counts.join(recorded, "file_seq", "left_anti"), "counts")
+    counts.write.mode("append").parquet(table)
+
+
 def _month_list(months: DataFrame) -> list:
     """Distinct months of a table with at most one row per calendar month."""
     return [r[0] for r in months.distinct().collect()]
@@ -85,8 +110,8 @@ def _month_filter(months: list):
 
 
 def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
-                          replace: str = FIRST_ROW_MONTH, keep_budgets: bool = False,
-                          pipe: ImportRun | None = None) -> DataFrame:
+                          replace: str = FIRST_ROW_MONTH, keep_budgets: bool = False
+                          ) -> DataFrame:
     """Import all valid incoming timesheet files onto the stored bookings and tickets.
 
     ``replace`` is ``first_row_month`` (a file replaces the month of its first kept row, as
@@ -97,8 +122,7 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
     stored = wh.bookings.read()
     stored_tickets = wh.tickets.read()
-    pipe = pipe or ImportRun(inputs)
-    pipe.inputs = inputs.replace(ledger_bookings=stored, ledger_tickets=stored_tickets)
+    pipe = ImportRun(inputs.replace(ledger_bookings=stored, ledger_tickets=stored_tickets))
     validate_and_quarantine(wh, pipe)
 
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
@@ -114,47 +138,40 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
         candidates = timesheets.append_bookings(affected, clean).distinct()
         wh.bookings.rewrite_months(timesheets.apply_month_cuts(candidates, cuts))
 
+    record_new_counts(wh, pipe.count_imported.join(pipe.count_new_tickets, "file_seq", "left"))
     merged = tickets.merge_tickets(stored_tickets, clean, keep_budgets=keep_budgets)
     wh.tickets.write_new(merged)
-    counts = (pipe.count_imported.join(pipe.count_new_tickets, "file_seq", "left"))
-    write_table(counts, wh.path("audit/timesheet_imports"))
+    wh.remove_staged()
     return wh.bookings.read()
 
 
 def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
-                       hours_per_day: float = budgets.HOURS_PER_DAY,
-                       validation: DataFrame | None = None) -> DataFrame:
+                       hours_per_day: float = budgets.HOURS_PER_DAY) -> DataFrame:
     """Apply all valid budget files to the current ticket snapshot; return the new snapshot.
 
-    Invalid files and rows with invalid amounts are quarantined, rows whose key matches no
-    ticket are written to the rejects table, and per-file unmatched counts are recorded.
-    ``validation`` may pass verdicts already staged by a timesheet import of the same run.
+    Invalid budget files and rows with invalid amounts are quarantined, rows whose key matches
+    no ticket are written to the rejects table, and per-file unmatched counts are recorded.
+    Neither timesheet rows nor bookings are read.
     """
     wh = Warehouse(spark, warehouse)
-    wh.seed(inputs.ledger_bookings, inputs.ledger_tickets)
+    wh.tickets.seed(inputs.ledger_tickets)
     current = wh.tickets.read()
     pipe = ImportRun(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
-    if validation is None:
-        validate_and_quarantine(wh, pipe)
-    else:
-        pipe.use(validation=validation)
+    quarantine_files(wh, pipe.budget_validation)
     wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
     normalised = wh.stage(pipe.normalised_budgets, "normalised_budgets")
     pipe.use(normalised_budgets=normalised)
     wh.per_file("rejects").write(pipe.unmatched_budgets(current))
     write_table(pipe.count_unmatched(current), wh.path("audit/budget_imports"))
     target = wh.tickets.write_new(budgets.import_budgets(current, normalised))
+    wh.remove_staged()
     return spark.read.schema(schemas.TICKETS).parquet(target)
 
 
 def refresh_ledger_job(spark: SparkSession, inputs: Inputs, warehouse: str) -> DataFrame:
-    """Timesheets, then budgets, then the variance report from the refreshed tables.
-
-    Both imports share one validation of the incoming files.
-    """
-    pipe = ImportRun(inputs)
-    import_timesheets_job(spark, inputs, warehouse, pipe=pipe)
-    ticket_table = import_budgets_job(spark, inputs, warehouse, validation=pipe.validation)
+    """Timesheets, then budgets, then the variance report from the refreshed tables."""
+    import_timesheets_job(spark, inputs, warehouse)
+    ticket_table = import_budgets_job(spark, inputs, warehouse)
     wh = Warehouse(spark, warehouse)
     out = wh.path("report")
     write_table(report.variance_report(wh.bookings.read(), ticket_table), out)
@@ -191,6 +208,7 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
     if months:
         candidates = timesheets.append_bookings(stored.where(_month_filter(months)), clean)
         wh.bookings.rewrite_months(candidates.distinct())
+    wh.remove_staged()
     return wh.bookings.read()
 
 
@@ -200,3 +218,17 @@ def quarantine_copies_job(spark: SparkSession, inputs: Inputs, warehouse: str) -
     for name, rows in (("timesheet", inputs.timesheet_rows), ("budget", inputs.budget_rows)):
         wh.per_file(f"quarantine/copies_{name}").write(audit.extra_copies(rows))
     return audit.duplicate_deliveries(inputs.timesheet_rows, inputs.budget_rows)
+
+
+def reset_tables_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Leave the bookings and tickets of a warehouse empty, with their columns, so that a ledger
+    can be built anew. Per table: the rows it held (0 if it was missing) and the rows left."""
+    wh = Warehouse(spark, warehouse)
+    tables = (("ledger_bookings", wh.bookings, wh.bookings.exists, schemas.BOOKINGS),
+              ("ledger_tickets", wh.tickets, wh.tickets.versions, schemas.TICKETS))
+    rows = []
+    for name, table, is_there, schema in tables:
+        held = table.read().count() if is_there() else 0
+        table.write_new(spark.createDataFrame([], schema))
+        rows.append((name, held, table.read().count()))
+    return spark.createDataFrame(rows, "table_name string, rows_removed long, rows_left long")

@@ -7,9 +7,13 @@ fresh run folder under the session's ``spark.checkpoint.dir`` and return what th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effort_ledger import schemas
+from effort_ledger.functions.labels import TICKET_PREFIXES
 from effort_ledger.operators import analytics, audit, budgets, report, tickets, timesheets
 from effort_ledger.plans import jobs
 from effort_ledger.plans.import_run import ImportRun
@@ -42,6 +46,12 @@ def reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reissued_files(_pipe(spark, data_dir).manifest)
 
 
+def workbooks_to_redeliver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks whose latest delivery is invalid, to ask their senders for a correction."""
+    pipe = _pipe(spark, data_dir)
+    return audit.workbooks_to_redeliver(pipe.manifest, pipe.validation)
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_copies_job(spark, _ledger(spark, data_dir),
                                       new_run_dir(spark, "duplicate_deliveries"))
@@ -63,8 +73,10 @@ def drop_null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return timesheets.drop_null_labels(_pipe(spark, data_dir).labelled)
 
 
-def filter_ticket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timesheets.filter_ticket_rows(_pipe(spark, data_dir).ticket_rows)
+def filter_ticket_rows(spark: SparkSession, data_dir: str,
+                       prefixes: Sequence[str] = TICKET_PREFIXES) -> DataFrame:
+    return timesheets.filter_ticket_rows(
+        ImportRun(Inputs.load(spark, data_dir), prefixes=prefixes).ticket_rows)
 
 
 def strip_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +230,7 @@ def invalid_budget_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _pipe(spark, data_dir)
     wh = jobs.Warehouse(spark, new_run_dir(spark, "invalid_budget_amounts"))
     wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
-    return wh.per_file("quarantine/amounts").read().select("file_seq", "row_no", "amount_text")
+    return wh.per_file("quarantine/amounts").read(schemas.QUARANTINED_AMOUNTS)
 
 
 def fill_missing_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +254,9 @@ def project_plain_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.project_plain_budget(_pipe(spark, data_dir).budget_amounts)
 
 
-def normalise_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).normalised_budgets
+def normalise_budgets(spark: SparkSession, data_dir: str,
+                      hours_per_day: float = budgets.HOURS_PER_DAY) -> DataFrame:
+    return ImportRun(Inputs.load(spark, data_dir), hours_per_day=hours_per_day).normalised_budgets
 
 
 def unmatched_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +264,7 @@ def unmatched_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _pipe(spark, data_dir)
     wh = jobs.Warehouse(spark, new_run_dir(spark, "unmatched_budgets"))
     wh.per_file("rejects").write(pipe.unmatched_budgets())
-    return wh.per_file("rejects").read().select("file_seq", "row_no", "ticket_id", "budget_hours")
+    return wh.per_file("rejects").read(schemas.REJECTED_BUDGETS)
 
 
 def count_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +419,20 @@ def ticket_hours_pivot(spark: SparkSession, data_dir: str, year: int | None = No
     return analytics.ticket_hours_pivot(bookings, year or latest_booked_year(bookings))
 
 
+def budget_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that the remaining budget of each ticket lasts at its pace so far."""
+    inp = _ledger(spark, data_dir)
+    return analytics.budget_runout(inp.ledger_bookings, inp.ledger_tickets)
+
+
+def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored ledger into a warehouse and reset that to empty tables."""
+    warehouse = new_run_dir(spark, "init_tables")
+    inp = _ledger(spark, data_dir)
+    jobs.Warehouse(spark, warehouse).seed(inp.ledger_bookings, inp.ledger_tickets)
+    return jobs.reset_tables_job(spark, warehouse)
+
+
 def stale_budgets(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Budgeted tickets unbooked in the last ``months`` stored months, to release their budget."""
     inp = _ledger(spark, data_dir)

@@ -50,5 +50,11 @@ TICKETS = T.StructType([
     T.StructField("budget_hours", T.DoubleType()),
 ])
 
+#: Tables keyed by file, as the imports write them.
+QUARANTINED_FILES = "file_seq long, file_kind string, reason string"
+QUARANTINED_AMOUNTS = "file_seq long, row_no long, amount_text string"
+REJECTED_BUDGETS = "file_seq long, row_no long, ticket_id string, budget_hours double"
+TIMESHEET_COUNTS = "file_seq long, imported long, new_tickets long"
+
 BOOKING_COLUMNS = [f.name for f in BOOKINGS.fields]
 TICKET_COLUMNS = [f.name for f in TICKETS.fields]

@@ -8,6 +8,9 @@ Writes are arranged so that a job stopped at any point can simply be run again:
 * the ticket table is written as a new numbered snapshot and never over the one being read.
 * quarantine and reject tables are partitioned by ``file_seq`` and overwritten per file, so
   writing a file's rows twice leaves them there once.
+
+Rows are gathered by month or file with a rebalance: adaptive execution gives a small partition
+few files, and splits one that holds much of the table over several tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effort_ledger import schemas
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,6 +38,12 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the running job made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -50,7 +59,7 @@ class BookingsTable:
         self.staging = staging.rstrip("/")
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path + "/_SUCCESS")
+        return exists(self.spark, self.path + "/_SUCCESS")
 
     def read(self) -> DataFrame:
         df = self.spark.read.schema(schemas.BOOKINGS).parquet(self.path)
@@ -59,20 +68,24 @@ class BookingsTable:
     def seed(self, rows: DataFrame) -> None:
         """Create the table from existing bookings when it does not exist yet."""
         if not self.exists():
-            (rows.select(*schemas.BOOKING_COLUMNS).repartition("month")
-             .write.mode("overwrite").partitionBy("month").parquet(self.path))
+            self.write_new(rows)
+
+    def write_new(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        (rows.select(*schemas.BOOKING_COLUMNS).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(self.path))
 
     def rewrite_months(self, new_content: DataFrame) -> None:
         """Swap in the full new content of every month that ``new_content`` holds.
 
         The content is staged first, which cuts its lineage to the table being replaced; the
         staged copy is then written month by month with a dynamic partition overwrite.
-        Rows are clustered by month before writing so each month gets few files.
         """
         stage = f"{self.staging}/bookings-{uuid.uuid4().hex}"
         new_content.select(*schemas.BOOKING_COLUMNS).write.mode("overwrite").parquet(stage)
         staged = self.spark.read.schema(schemas.BOOKINGS).parquet(stage)
-        overwrite_partitions(staged.repartition("month"), self.path, "month")
+        overwrite_partitions(staged.hint("rebalance", "month"), self.path, "month")
+        remove_folder(self.spark, stage)
 
 
 class TicketSnapshots:
@@ -85,7 +98,7 @@ class TicketSnapshots:
     def versions(self) -> list[int]:
         found = []
         for name in _list_dirs(self.spark, self.path):
-            if name.startswith("v=") and _exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 found.append(int(name[2:]))
         return sorted(found)
 
@@ -119,10 +132,12 @@ class PerFileTable:
         self.path = path.rstrip("/")
 
     def write(self, rows: DataFrame) -> None:
-        overwrite_partitions(rows.repartition("file_seq"), self.path, "file_seq")
+        overwrite_partitions(rows.hint("rebalance", "file_seq"), self.path, "file_seq")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, schema: str) -> DataFrame:
+        """The rows of all files, none if nothing was written; ``schema`` names the columns."""
+        table = self.spark.read.schema(schema).parquet(self.path)
+        return table.select(*self.spark.createDataFrame([], schema).columns)
 
 
 def write_table(df: DataFrame, path: str) -> None:

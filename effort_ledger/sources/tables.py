@@ -31,31 +31,10 @@ FILE_BROADCAST_LIMIT = 200_000
 TICKET_BROADCAST_LIMIT = 2_000_000
 
 
-# Tables whose rows carry the per-row work (label cleaning, date parsing, amounts).
-ROW_TABLES = ("timesheet_rows", "budget_rows", "ledger_bookings")
-
-
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer scan splits than the session has cores.
-
-    Large unsplittable inputs (one big row group) would otherwise run all per-row work in a
-    few tasks. A large table already yields far more splits than cores, and is left as is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class Inputs:
     """The incoming manifest and rows plus the stored ledger tables."""
@@ -74,8 +53,6 @@ class Inputs:
         base = data_dir.rstrip("/")
         tables = {name: read_table(spark, f"{base}/{name}.parquet", name)
                   for name in TABLE_SCHEMAS}
-        for name in ROW_TABLES:
-            tables[name] = spread(tables[name])
         return cls(**tables)
 
     def replace(self, **tables: DataFrame) -> "Inputs":

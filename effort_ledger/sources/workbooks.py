@@ -52,10 +52,6 @@ def _column_index(ref: str) -> int:
     return index - 1
 
 
-def _row_index(ref: str) -> int:
-    return int(re.search(r"[0-9]+", ref).group(0))
-
-
 def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{MAIN_NS}}}t"))
 
@@ -130,10 +126,17 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
         strings = _shared_strings(z)
         date_styles = _date_styles(z)
         rows: dict[int, dict[int, str]] = {}
-        for _, elem in ET.iterparse(io.BytesIO(z.read(part))):
+        row, column = 0, -1
+        for event, elem in ET.iterparse(io.BytesIO(z.read(part)), ("start", "end")):
+            if event == "start":
+                if elem.tag == f"{{{MAIN_NS}}}row":
+                    row, column = int(elem.get("r", row + 1)), -1
+                continue
             if elem.tag != f"{{{MAIN_NS}}}c":
                 continue
+            # Positions are optional: a cell without one follows the cell before it.
             ref = elem.get("r")
+            column = _column_index(ref) if ref else column + 1
             kind = elem.get("t", "n")
             v = elem.find("m:v", NS)
             if kind == "inlineStr":
@@ -152,7 +155,7 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
             else:
                 value = _number_text(v.text)
             if value is not None:
-                rows.setdefault(_row_index(ref), {})[_column_index(ref)] = value
+                rows.setdefault(row, {})[column] = value
             elem.clear()
     if not rows:
         return name, [], []
@@ -175,7 +178,7 @@ def _decode_batches(sheet: str | None):
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     name, headers, rows = decode_workbook(bytes(content), sheet)
-                except (KeyError, zipfile.BadZipFile, ET.ParseError) as exc:
+                except Exception as exc:  # whatever is wrong with it, one file stops no import
                     out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
                     continue
                 for row_no, cells in rows:

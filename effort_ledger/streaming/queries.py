@@ -37,10 +37,10 @@ def stream_budget_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts per file as manifests and timesheet rows stream in. Budget rows play no part
-    in a verdict (budget files are judged by their manifest row), so they are not read."""
-    return _run(spark, data_dir, "stream_file_validation", ("source_files", "timesheet_rows"),
-                validate_only=True).validation()
+    """Verdicts per file as manifests and rows stream in. Budget rows land beside their files'
+    verdicts, ready for an import."""
+    return _run(spark, data_dir, "stream_file_validation",
+                ("source_files", "timesheet_rows", "budget_rows"), validate_only=True).validation()
 
 
 def stream_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:

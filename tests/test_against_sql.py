@@ -7,6 +7,8 @@ from effort_ledger.plans import queries as q
 from tests.compare import bag_difference, duckdb_rows
 
 PAIRS = [
+    (q.budget_runout, report_sql.BUDGET_RUNOUT_SQL),
+    (q.workbooks_to_redeliver, import_sql.WORKBOOKS_TO_REDELIVER_SQL),
     (q.import_timesheets, import_sql.IMPORT_TIMESHEETS_SQL),
     (q.import_timesheets_all_months, import_sql.IMPORT_TIMESHEETS_ALL_MONTHS_SQL),
     (q.merge_tickets, import_sql.MERGE_TICKETS_SQL),

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+from effort_ledger import schemas
 from effort_ledger.plans import jobs
 from tests.fixtures import HOURS, inputs, manifest_row, timesheet_rows
 
@@ -54,13 +55,34 @@ def test_import_rewrites_only_affected_months(spark, scratch):
     ])
     assert before["month=2019-01"] != after["month=2019-01"]
     assert "month=2019-03" in after
-    quarantined = wh.per_file("quarantine/files").read().collect()
+    quarantined = wh.per_file("quarantine/files").read(schemas.QUARANTINED_FILES).collect()
     assert [(r.file_seq, r.reason) for r in quarantined] == [(12, "missing_header")]
     tickets = {r.ticket_id: (r.description, r.budget_hours) for r in wh.tickets.read().collect()}
     assert tickets == {"BAB-1": ("newer", 0.0), "BAB-2": ("kept", 16.0), "BAB-3": (None, 0.0),
                        "BAB-9": ("late", 0.0), "BAB-4": ("also", 0.0)}
 
 
+def test_counts_stay_those_of_the_first_import(spark, scratch):
+    inp = two_files(spark)
+    counts = lambda: sorted(map(tuple, spark.read.schema(schemas.TIMESHEET_COUNTS).parquet(
+        f"{scratch}/audit/timesheet_imports").collect()))
+    jobs.import_timesheets_job(spark, inp, scratch)
+    assert counts() == [(10, 2, 1), (11, 2, 1)]
+    jobs.import_timesheets_job(spark, inp, scratch)
+    assert counts() == [(10, 2, 1), (11, 2, 1)]
+
+
+def test_reset_leaves_empty_tables(spark, scratch):
+    inp = two_files(spark)
+    wh = jobs.Warehouse(spark, scratch)
+    wh.seed(inp.ledger_bookings, inp.ledger_tickets)
+    for held in ((4, 3), (0, 0)):
+        rows = jobs.reset_tables_job(spark, scratch).collect()
+        assert list(map(tuple, rows)) == [("ledger_bookings", held[0], 0), ("ledger_tickets", held[1], 0)]
+    missing = jobs.reset_tables_job(spark, f"{scratch}/new").collect()
+    assert [row["rows_removed"] for row in missing] == [0, 0]
+
+
 def test_untouched_month_files_stay(spark, scratch):
     inp = two_files(spark)
     wh = jobs.Warehouse(spark, scratch)
