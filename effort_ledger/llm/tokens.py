@@ -5,17 +5,23 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 import numpy as np
 
 #: A space before a visible character always starts a new pre-token, so texts fall apart there.
 _BORDER = re.compile(r" (?=\S)")
+_ODD_SPACE = re.compile(r" (?:\s|\Z)")
 #: So does a single line break between visible characters. It is a token of its own, and the word
 #: behind it has no space in front. A private character marks such words.
 _LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 _AFTER_BREAK = "\ue000"
-#: Signs that never join the letters in front of them.
-_SIGNS = "!\"#$%&()*+,-./:;<=>?@[]^`{|}~"
+#: Latin letters, and behind them signs that never join the letters.
+_LATIN = re.compile(r"(\ue000?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!\"#$%&()*+,\-./:;<=>?@\[\]^`{|}~]*)")
+#: Byte-level models write a visible Latin-1 byte as itself, the others as U+0100 and on, in order.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SYMBOLS = {byte: 256 + at for at, byte in enumerate(_HIDDEN_BYTES)}
+_SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
 _PLAIN = re.compile(r"\S+")
 CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
@@ -35,13 +41,14 @@ class WordTokenizer:
         splitter = rules.get("pre_tokenizer") or {}
         self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                         and not splitter.get("add_prefix_space") and not rules.get("normalizer"))
-        self.library = None
+        self.library = self.model = None
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.signs: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"library": None, "known": {}, "older": {}, "signs": {}}
+        return self.__dict__ | {"library": None, "model": None, "known": {}, "older": {},
+                                "signs": {}}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -51,21 +58,31 @@ class WordTokenizer:
         """Encode new words; those that differ in their last signs share the letters' ids."""
         recent = self.older.keys() & words  # frequent words outlive a full memory
         self.known.update((word, self.older[word]) for word in recent)
-        words = words - recent
-        signed, alone = [], set()
-        for word in words:
-            letters = word.rstrip(_SIGNS)
-            if len(letters) < len(word) and letters.replace(_AFTER_BREAK, "", 1).isalpha():
-                signed.append((word, letters, word[len(letters):]))
-                alone.add(letters)
-            else:
-                alone.add(word)
-        self._learn_alone(alone.difference(self.known))
-        signs = list({ends for _, _, ends in signed}.difference(self.signs))
-        for ends, ids in zip(signs, self._whole(signs), strict=True):
-            self.signs[ends] = ids.tobytes()
-        for word, letters, ends in signed:
-            self.known[word] = self.known[letters] + self.signs[ends]
+        others = set()
+        for word in words - recent:
+            parts = _LATIN.fullmatch(word)
+            if not parts:
+                others.add(word)
+                continue
+            after_break, letters, signs = parts.groups()
+            alone = after_break + letters
+            code = self.known.get(alone)
+            if code is None:
+                code = self.known[alone] = self._encode_letters(after_break, letters)
+            if signs:
+                if signs not in self.signs:
+                    self.signs[signs] = self._whole([signs])[0].tobytes()
+                self.known[word] = code + self.signs[signs]
+        self._learn_alone(others)
+
+    def _encode_letters(self, after_break: str, letters: str) -> bytes:
+        """A run of letters is one pre-token, so it goes to the library's model directly."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        ids = [token.id for token in self.model.tokenize(
+            letters if after_break else _SPACE_SYMBOL + letters)]
+        code = struct.pack(f"<{len(ids)}I", *ids)
+        return self.line_break.tobytes() + code if after_break else code
 
     def _learn_alone(self, words: set[str]) -> None:
         """Plain words go to the library as the lines of one text."""
@@ -89,7 +106,8 @@ class WordTokenizer:
     def _split(self, text: str) -> list[str]:
         if _AFTER_BREAK in text:
             return [text]  # rare: the library takes the text whole
-        return _BORDER.split(_LINE_BREAK.sub(" " + _AFTER_BREAK, text))
+        text = _LINE_BREAK.sub(" " + _AFTER_BREAK, text)
+        return _BORDER.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null."""
@@ -98,6 +116,7 @@ class WordTokenizer:
 
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.library = Tokenizer.from_str(self.definition)
+            self.model = self.library.model
             self.line_break = self._whole(["\n"])[0][0]
         if not self.by_word:
             return [ids.tobytes() for ids in self._whole([text or "" for text in texts])]

@@ -6,9 +6,11 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from effort_ledger.llm.pieces import decode_pieces, encode_pieces
 from effort_ledger.llm.token_files import Codes, pack_codes, read_token_digests, write_token_files
+from effort_ledger.llm.tokens import WordTokenizer
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_files = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no tokenizer files")
@@ -55,3 +57,18 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     for row in decode_pieces(encode_pieces(docs)).collect():
         assert row["piece_ids"] == library.encode(row["text"] or ""), row["text"]
         assert row["decoded"] == library.decode(row["piece_ids"])
+
+
+@needs_files
+def test_word_by_word_equals_the_library():
+    """Random texts (made up here) of words, signs, letters of many scripts and odd white space."""
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    parts = ["the", "Straße", "élan", "ɏes", "we're", "naïve,", "end.)", "***", "12a", "слово", "漢字",
+             "ª", "\ue000x", "<|endoftext|>", "\u00a0", "\u0301", " ", "  ", "\n", "\n\n", "\t", "\r\n"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choice([part, part + " "]) for part in chance.choices(parts, k=12))
+             for _ in range(4000)]
+    library = Tokenizer.from_file(path)
+    wanted = [np.array(found.ids, "<u4").tobytes()
+              for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert WordTokenizer(path).encode(texts) == wanted
