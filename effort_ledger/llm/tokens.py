@@ -7,8 +7,6 @@ import os
 import re
 import struct
 
-import numpy as np
-
 #: A space before a visible character always starts a new pre-token, so texts fall apart there.
 _BORDER = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
@@ -22,9 +20,48 @@ _LATIN = re.compile(r"(\ue000?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!\"#$%&()*+,\-./:;<=>
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + at for at, byte in enumerate(_HIDDEN_BYTES)}
 _SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
-_PLAIN = re.compile(r"\S+")
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 256
+CACHED_WORDS = 600_000
+
+
+class _WordCodes(dict):
+    """Ids of words as little-endian 32-bit integers, encoded when first looked up."""
+
+    def __init__(self, library) -> None:
+        self.library, self.model = library, library.model
+        self.line_break = self.whole("\n")
+        self.older: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        code = self.older.get(word)  # frequent words outlive a full memory
+        if code is None:
+            code = self._encode(word)
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = code
+        return code
+
+    def whole(self, text: str) -> bytes:
+        ids = self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode(self, word: str) -> bytes:
+        """A run of letters is one pre-token, so it goes to the library's model directly. Words
+        that differ in their last signs share the letters' ids."""
+        parts = _LATIN.fullmatch(word)
+        if not parts:
+            return self.whole("\n" + word[1:] if word[0] == _AFTER_BREAK else " " + word)
+        after_break, letters, signs = parts.groups()
+        if signs:
+            if signs not in self.signs:
+                self.signs[signs] = self.whole(signs)
+            return self[after_break + letters] + self.signs[signs]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        tokens = self.model.tokenize(letters if after_break else _SPACE_SYMBOL + letters)
+        code = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return self.line_break + code if after_break else code
 
 
 class WordTokenizer:
@@ -41,96 +78,27 @@ class WordTokenizer:
         splitter = rules.get("pre_tokenizer") or {}
         self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                         and not splitter.get("add_prefix_space") and not rules.get("normalizer"))
-        self.library = self.model = None
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.signs: dict[str, bytes] = {}
+        self.codes: _WordCodes | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"library": None, "model": None, "known": {}, "older": {},
-                                "signs": {}}
-
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(item.ids, np.uint32) for item in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; those that differ in their last signs share the letters' ids."""
-        recent = self.older.keys() & words  # frequent words outlive a full memory
-        self.known.update((word, self.older[word]) for word in recent)
-        others = set()
-        for word in words - recent:
-            parts = _LATIN.fullmatch(word)
-            if not parts:
-                others.add(word)
-                continue
-            after_break, letters, signs = parts.groups()
-            alone = after_break + letters
-            code = self.known.get(alone)
-            if code is None:
-                code = self.known[alone] = self._encode_letters(after_break, letters)
-            if signs:
-                if signs not in self.signs:
-                    self.signs[signs] = self._whole([signs])[0].tobytes()
-                self.known[word] = code + self.signs[signs]
-        self._learn_alone(others)
-
-    def _encode_letters(self, after_break: str, letters: str) -> bytes:
-        """A run of letters is one pre-token, so it goes to the library's model directly."""
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        ids = [token.id for token in self.model.tokenize(
-            letters if after_break else _SPACE_SYMBOL + letters)]
-        code = struct.pack(f"<{len(ids)}I", *ids)
-        return self.line_break.tobytes() + code if after_break else code
-
-    def _learn_alone(self, words: set[str]) -> None:
-        """Plain words go to the library as the lines of one text."""
-        plain = [word for word in words if _PLAIN.fullmatch(word)]
-        others = [word for word in words if not _PLAIN.fullmatch(word)]
-        if plain:
-            ids = self._whole(["\n".join(word[1:] if word[0] == _AFTER_BREAK else " " + word
-                                         for word in plain)])[0]
-            breaks = np.flatnonzero(ids == self.line_break).tolist()
-            if len(breaks) == len(plain) - 1:
-                data, line_break = ids.tobytes(), self.line_break.tobytes()
-                for word, start, end in zip(plain, [-1, *breaks], [*breaks, len(ids)], strict=True):
-                    code = data[4 * start + 4: 4 * end]
-                    self.known[word] = line_break + code if word[0] == _AFTER_BREAK else code
-            else:
-                others += plain
-        texts = ["\n" + word[1:] if word[0] == _AFTER_BREAK else " " + word for word in others]
-        for word, ids in zip(others, self._whole(texts), strict=True):
-            self.known[word] = ids.tobytes()
+        return self.__dict__ | {"codes": None}
 
     def _split(self, text: str) -> list[str]:
-        if _AFTER_BREAK in text:
-            return [text]  # rare: the library takes the text whole
+        if not self.by_word or _AFTER_BREAK in text:
+            return [text]  # the library takes the text whole
         text = _LINE_BREAK.sub(" " + _AFTER_BREAK, text)
         return _BORDER.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null."""
-        if self.library is None:
+        if self.codes is None:
             from tokenizers import Tokenizer
 
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self.library = Tokenizer.from_str(self.definition)
-            self.model = self.library.model
-            self.line_break = self._whole(["\n"])[0][0]
-        if not self.by_word:
-            return [ids.tobytes() for ids in self._whole([text or "" for text in texts])]
+            self.codes = _WordCodes(Tokenizer.from_str(self.definition))
         results = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [self._split(text or "") for text in texts[at: at + TEXTS_AT_ONCE]]
-            firsts = self._whole([words[0] for words in split])
-            rest = [words[1:] for words in split]
-            new = set().union(*rest).difference(self.known)
-            if new:
-                if len(self.known) + len(new) > CACHED_WORDS:
-                    self.older, self.known = self.known, {}
-                    new = set().union(*rest)
-                self._learn(new)
-            results += [first.tobytes() + b"".join(map(self.known.__getitem__, words))
-                        for first, words in zip(firsts, rest, strict=True)]
+        for text in texts:
+            first, *others = self._split(text or "")
+            results.append(self.codes.whole(first)
+                           + b"".join(map(self.codes.__getitem__, others)))
         return results
