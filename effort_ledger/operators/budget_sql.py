@@ -149,3 +149,33 @@ REFRESH_LEDGER_SQL = REFRESH_CTES + """
 SELECT a.ticket_id, a.description, a.spent_hours, t.budget_hours,
   t.budget_hours - a.spent_hours AS remaining_hours
 FROM agg a JOIN t1 t USING (ticket_id)"""
+
+SUGGEST_BUDGET_TICKETS_SQL = BUDGET_CTES + f"""
+, k AS (SELECT *, replace(split_part(replace(regexp_replace(ticket_id, '{STRIP}', '', 'g'),
+                                             '  ', ' '), ' ', 1), ':', '') AS cleaned FROM unmatched)
+SELECT file_seq, row_no, ticket_id, budget_hours, coalesce(
+  (SELECT min(t.ticket_id) FROM ledger_tickets t WHERE t.ticket_id = k.cleaned),
+  (SELECT min(t.ticket_id) FROM ledger_tickets t
+   WHERE translate(t.ticket_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+       = translate(k.cleaned, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+  ) AS suggested_id
+FROM k"""
+
+_WORDS = (r"list_distinct(list_transform(regexp_extract_all({}, '[\p{{L}}\p{{Nd}}]+'), "
+          "lambda x: lower(x)))")
+
+MATCH_KEYLESS_OFFERS_SQL = BUDGET_CTES + f"""
+, o AS (SELECT DISTINCT g.file_seq, g.row_no, b.topic, g.amount * 8 AS budget_hours
+        FROM good g JOIN budget_rows b USING (file_seq, row_no)
+        WHERE g.layout = 'offer' AND g.amount <> 0 AND g.jira IS NULL AND g.otrs IS NULL),
+a AS (SELECT DISTINCT topic, {_WORDS.format("topic")} AS w FROM o),
+d AS (SELECT ticket_id, {_WORDS.format("description")} AS v FROM ledger_tickets),
+p AS (SELECT topic, ticket_id,
+        len(list_intersect(w, v)) / len(list_distinct(list_concat(w, v))) AS similarity
+      FROM a, d WHERE len(w) > 0 AND len(v) > 0),
+s AS (SELECT topic, similarity, min(ticket_id) AS ticket_id, count(*) AS tied
+      FROM p WHERE similarity >= 0.5 GROUP BY topic, similarity
+      QUALIFY row_number() OVER (PARTITION BY topic ORDER BY similarity DESC) = 1)
+SELECT o.file_seq, o.row_no, o.topic, o.budget_hours, s.ticket_id, s.similarity,
+  coalesce(s.tied, 0) AS tied
+FROM o LEFT JOIN s USING (topic)"""

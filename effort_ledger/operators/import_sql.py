@@ -250,3 +250,14 @@ WHERE NOT v.valid AND NOT EXISTS (
   SELECT 1 FROM source_files l
   WHERE l.file_kind = m.file_kind AND l.file_name = m.file_name AND l.file_seq > m.file_seq)
 """
+
+COMPARE_REISSUED_TIMESHEETS_SQL = IMPORT_CTES + """
+, d AS (SELECT DISTINCT m.file_seq, m.file_name FROM m JOIN val USING (file_seq)
+        WHERE val.valid AND val.file_kind = 'timesheet' AND m.file_name IS NOT NULL),
+pair AS (SELECT file_seq, lag(file_seq) OVER (PARTITION BY file_name ORDER BY file_seq)
+           AS previous_seq FROM d QUALIFY previous_seq IS NOT NULL)
+SELECT p.file_seq, p.previous_seq, c.ticket_id, c.month,
+  coalesce(sum(c.hours) FILTER (c.file_seq = p.previous_seq), 0) AS old_hours,
+  coalesce(sum(c.hours) FILTER (c.file_seq = p.file_seq), 0) AS new_hours
+FROM pair p JOIN clean c ON c.file_seq IN (p.file_seq, p.previous_seq)
+GROUP BY ALL"""

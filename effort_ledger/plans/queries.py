@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from effort_ledger import schemas
 from effort_ledger.functions.labels import TICKET_PREFIXES
-from effort_ledger.operators import analytics, audit, budgets, report, tickets, timesheets
+from effort_ledger.operators import (
+    analytics, audit, budgets, report, suggestions, tickets, timesheets)
 from effort_ledger.plans import jobs
 from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.session import new_run_dir
@@ -437,3 +438,25 @@ def stale_budgets(spark: SparkSession, data_dir: str, months: int = 3) -> DataFr
     """Budgeted tickets unbooked in the last ``months`` stored months, to release their budget."""
     inp = _ledger(spark, data_dir)
     return analytics.stale_budgets(inp.ledger_bookings, inp.ledger_tickets, months)
+
+
+# -- proposals and comparisons for people ------------------------------------------------
+
+def suggest_budget_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticket that the key of each unmatched budget row most likely means."""
+    pipe = _pipe(spark, data_dir)
+    return suggestions.suggest_budget_tickets(pipe.unmatched_budgets(), pipe.inputs.ledger_tickets)
+
+
+def match_keyless_offers(spark: SparkSession, data_dir: str, least: float = 0.5) -> DataFrame:
+    """Offers without a key, which the import drops, and the ticket closest to their topic."""
+    pipe = _pipe(spark, data_dir)
+    return suggestions.match_keyless_offers(pipe.budget_amounts, pipe.inputs.budget_rows,
+                                            pipe.inputs.ledger_tickets, least=least)
+
+
+def compare_reissued_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-issued timesheet workbook corrected against its delivery before."""
+    pipe = _pipe(spark, data_dir)
+    return suggestions.compare_reissued_timesheets(pipe.manifest, pipe.valid_timesheets,
+                                                   pipe.clean_bookings, pipe.per_file)

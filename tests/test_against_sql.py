@@ -7,6 +7,9 @@ from effort_ledger.plans import queries as q
 from tests.compare import bag_difference, duckdb_rows
 
 PAIRS = [
+    (q.suggest_budget_tickets, budget_sql.SUGGEST_BUDGET_TICKETS_SQL),
+    (q.match_keyless_offers, budget_sql.MATCH_KEYLESS_OFFERS_SQL),
+    (q.compare_reissued_timesheets, import_sql.COMPARE_REISSUED_TIMESHEETS_SQL),
     (q.budget_runout, report_sql.BUDGET_RUNOUT_SQL),
     (q.workbooks_to_redeliver, import_sql.WORKBOOKS_TO_REDELIVER_SQL),
     (q.import_timesheets, import_sql.IMPORT_TIMESHEETS_SQL),
