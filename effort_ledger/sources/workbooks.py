@@ -34,6 +34,8 @@ NS = {"m": MAIN_NS}
 # Built-in number formats that display dates (ECMA-376 Part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
+ROWS_AT_ONCE = 20_000
+
 DECODED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("sheet_name", T.StringType()),
@@ -44,6 +46,10 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 
+class MissingSheet(Exception):
+    """The workbook has no sheet of the wanted name."""
+
+
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     index = 0
@@ -104,7 +110,7 @@ def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> tuple[str, str, bool]:
             chosen = s
             break
     if chosen is None:
-        raise KeyError(f"no sheet named {sheet!r}")
+        raise MissingSheet(f"no sheet named {sheet!r}")
     rid = chosen.get(f"{{{REL_NS}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.findall(f"{{{PKG_REL_NS}}}Relationship")
@@ -172,20 +178,22 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list
 
 
 def _decode_batches(sheet: str | None):
+    names = [f.name for f in DECODED_SCHEMA.fields]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     name, headers, rows = decode_workbook(bytes(content), sheet)
                 except Exception as exc:  # whatever is wrong with it, one file stops no import
-                    out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                    error = f"{type(exc).__name__}: {exc}"
+                    yield pd.DataFrame([(path, None, None, None, None, error)], columns=names)
                     continue
-                for row_no, cells in rows:
-                    out.append((path, name, headers, row_no, cells, None))
-                if not rows:
-                    out.append((path, name, headers, None, None, None))
-            yield pd.DataFrame(out, columns=[f.name for f in DECODED_SCHEMA.fields])
+                rows = rows or [(None, None)]
+                for at in range(0, len(rows), ROWS_AT_ONCE):
+                    yield pd.DataFrame([(path, name, headers, row_no, cells, None)
+                                        for row_no, cells in rows[at: at + ROWS_AT_ONCE]],
+                                       columns=names)
     return run
 
 
@@ -204,11 +212,11 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
     return files.mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
 
 
-def timesheet_cells(decoded: DataFrame, files: DataFrame) -> DataFrame:
-    """Decoded timesheet rows in the shape of ``timesheet_rows``; ``files`` maps path to
-    ``file_seq``. Hours are read as numbers; missing header columns give nulls."""
+def timesheet_cells(decoded: DataFrame) -> DataFrame:
+    """Decoded timesheet rows (with ``file_seq``) in the shape of ``timesheet_rows``. Hours are read as
+    numbers; missing header columns give nulls."""
     cell = F.col("cells")
-    return (decoded.where(F.col("row_no").isNotNull()).join(files, "path")
+    return (decoded.where(F.col("row_no").isNotNull())
             .select("file_seq", "row_no",
                     cell.getItem("Ticketnummer").alias("ticket_text"),
                     cell.getItem("Hinweis").alias("remark"),
@@ -216,10 +224,10 @@ def timesheet_cells(decoded: DataFrame, files: DataFrame) -> DataFrame:
                     cell.getItem("Geleistete\nStunden").try_cast("double").alias("hours")))
 
 
-def budget_cells(decoded: DataFrame, files: DataFrame) -> DataFrame:
+def budget_cells(decoded: DataFrame) -> DataFrame:
     """Decoded budget rows in the shape of ``budget_rows``; amounts stay text."""
     cell = F.col("cells")
-    return (decoded.where(F.col("row_no").isNotNull()).join(files, "path")
+    return (decoded.where(F.col("row_no").isNotNull())
             .select("file_seq", "row_no",
                     cell.getItem("JIRA").alias("jira"), cell.getItem("OTRS").alias("otrs"),
                     cell.getItem("Angeboten").alias("offered_days"),
@@ -228,11 +236,10 @@ def budget_cells(decoded: DataFrame, files: DataFrame) -> DataFrame:
                     cell.getItem("kalkuliert").alias("calc_hours")))
 
 
-def manifest_rows(decoded: DataFrame, files: DataFrame, kind: str) -> DataFrame:
+def manifest_rows(decoded: DataFrame, kind: str) -> DataFrame:
     """Manifest rows (one per workbook) derived from the decoded sheets."""
-    per_file = decoded.groupBy("path").agg(F.first("sheet_name").alias("sheet_name"),
-                                           F.first("headers").alias("headers"))
-    return (per_file.join(files, "path")
+    return (decoded.groupBy("file_seq", "path")
+            .agg(F.first("sheet_name").alias("sheet_name"), F.first("headers").alias("headers"))
             .select("file_seq", F.lit(kind).alias("file_kind"),
                     F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
                     "sheet_name", "headers", F.current_timestamp().alias("received_at")))
