@@ -12,7 +12,8 @@ in a count-min sketch, and a second pass groups exactly only what the sketch cal
 * Neighbouring windows share their anchor. Such a run of windows travels as one row.
 * Runs with equal content are grouped first. Only the first run of each content is then
   compared window by window with other runs of the same anchor: if a window occurs earlier at
-  all, it also occurs in the first run of that content.
+  all, it also occurs in the first run of that content. What is found holds for every place
+  where the first document has that run, and for all rows that share its rank.
 """
 
 from __future__ import annotations
@@ -167,23 +168,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50,
                   "repeated_passages")
     run = ["anchor", "variant"]
     firsts = staged(runs.groupBy(*run).agg(
-        F.min("rank").alias("first"), F.min_by(F.struct("content", "start", "windows"), "rank")
-        .alias("run")), "repeated_passages")
-    later = (runs.select("rank", "content", *run, "start", F.size("windows").alias("size"))
-             .join(firsts.select(*run, "first"), run).where("rank > first")
-             .select("rank", "content", "start", "size"))
+        F.min("rank").alias("first"), F.min_by("windows", "rank").alias("windows")),
+        "repeated_passages")
 
     several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
     single = (firsts.join(several, "anchor", "left_semi")
-              .select(F.col("first").alias("rank"), "run.content", "run.start",
-                      F.posexplode("run.windows").alias("at", "code"))
-              .select("rank", "content", (F.col("start") + F.col("at")).alias("start"), "code"))
+              .select(*run, F.col("first").alias("rank"), F.posexplode("windows").alias("at", "code")))
     earliest = single.groupBy("code").agg(F.min("rank").alias("first"),
                                           F.max("rank").alias("last")).where("first < last")
     partly = (single.join(earliest, "code").where("rank > first")
-              .select("rank", "content", "start", F.lit(1).alias("size")))
-    ranges = (later.unionByName(partly).groupBy("rank", "content")
-              .agg(F.collect_list(F.struct("start", "size")).alias("ranges")))
+              .groupBy(*run, F.col("rank").alias("first")).agg(F.collect_set("at").alias("repeated")))
+    # Later holders of a run lose all of it. The first one loses the repeated windows, wherever
+    # it holds the run.
+    losses = partly.unionByName(firsts.select(*run, "first"), allowMissingColumns=True)
+    start = F.col("start")
+    lost = F.when(F.col("repeated").isNull(), F.array(F.struct(start, F.col("size")))).otherwise(
+        F.transform("repeated", lambda at: F.struct((start + at).alias("start"),
+                                                    F.lit(1).alias("size"))))
+    ranges = (runs.select("rank", "content", *run, "start", F.size("windows").alias("size"))
+              .join(losses, run)
+              .where("if(repeated is null, rank > first, rank = first)")
+              .select("rank", "content", F.explode(lost).alias("range"))
+              .groupBy("rank", "content").agg(F.collect_set("range").alias("ranges")))
 
     others = [name for name in docs.columns if name.lower() != "text"]
     packed = docs.select(rank_of(F.col("doc_id")).alias("rank"),

@@ -45,3 +45,23 @@ def test_rows_without_id_come_last_and_equal_ids_spare_each_other(spark):
     found = {(row["doc_id"], row["text"], row["n_removed"])
              for row in remove_repeated_passages(docs, window=12).collect()}
     assert found == {(None, "", 20), (3, text, 0), (3, text + " end", 0), (4, "tail", 20)}
+
+
+def test_every_occurrence_in_the_first_holder_loses_what_is_repeated(spark):
+    """The runs at the edges of the shared passages are partly new, and occur several times."""
+    draw = random.Random(4)
+    fresh = lambda size: " ".join(f"w{draw.randrange(10**6)}" for _ in range(size))
+    rows, expected = [], []
+    for at in range(0, 60, 3):
+        shared, before, after = fresh(20), fresh(15), fresh(15)
+        around = f"{before} {shared} {after} "
+        rows += [(at, shared), (at + 1, around * 3)]
+        expected += [(at, shared), (at + 1, " ".join([before, after] * 3))]
+        for doc_id in (at + 2, None):
+            shared, before, after = fresh(20), fresh(15), fresh(15)
+            rows += [(at, shared)] + [(doc_id, f"{before} {shared} {after} {end}") for end in "xyz"]
+            expected += [(at, shared)] + [(doc_id, f"{before} {after} {end}") for end in "xyz"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(row["doc_id"], " ".join(row["text"].split()))
+             for row in remove_repeated_passages(docs, window=12).collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
