@@ -39,22 +39,59 @@ _FURNITURE_NAMES = frozenset(
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Names that tell what a container stands beside (no-sidebar), and page builders' word for any part.
+_OTHER_NAMES = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+|(?<=\w)[-_]widget(?![a-z])", re.I)
+#: Discussions can be longer than their article.
+_DISCUSSION = frozenset("comment comments disqus replies respond".split())
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _FURNITURE or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(
+def _is_furniture(tag: str, in_article: bool) -> bool:
+    return tag in _FURNITURE or (tag == "header" and not in_article)
+
+
+def _furniture_names(tag: str, attributes: str) -> frozenset[str]:
+    if tag in ("html", "body", "main") or "=" not in attributes:
+        return frozenset()
+    names = _OTHER_NAMES.sub("", " ".join("".join(found) for found in _NAMES.findall(attributes)))
+    return _FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", re.sub(
         r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
+def _named_furniture(named: list[frozenset[str]],
+                     found: list[tuple[int, tuple[int, ...], int | None]]) -> set[int]:
+    """Which containers with a furniture name are furniture. ``found`` has a row per block: its
+    size, the named containers around it, and the article or main element that it is in.
+
+    A name alone does not make furniture of what holds the article or most of the text.
+    """
+    total = sum(size for size, _, _ in found)
+    held = [0] * len(named)
+    articles: dict[int, int] = {}
+    around: dict[int, set[int]] = {}
+    for size, inside, article in found:
+        for at in inside:
+            held[at] += size
+        if article is not None:
+            articles[article] = articles.get(article, 0) + size
+            around[article] = around.get(article, set(inside)).intersection(inside)
+    # Teasers and comments can be article elements too; they are small, or many.
+    main = max(articles, key=articles.__getitem__, default=None)
+    if main is not None and (articles[main] < 0.2 * total
+                             or 2 * articles[main] <= sum(articles.values())):
+        main = None
+    apart = main is not None and not around[main]  # the article is outside all of them
+    kept = set() if main is None else around[main]
+    return {at for at, names in enumerate(named) if at not in kept and held[at] <= total * (
+        0.9 if apart or names & _DISCUSSION else 0.5)}
+
+
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """The blocks of a page outside its furniture: path of the container, and text."""
     blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, inside furniture
+    found: list[tuple[int, tuple[int, ...], int | None]] = []
+    named: list[frozenset[str]] = []
+    # tag, path, inside furniture, containers with furniture names, outermost article
+    stack: list[tuple[str, str, bool, tuple[int, ...], int | None]] = [("", "", False, (), None)]
     held: list[str] = []
 
     def close_block() -> None:
@@ -63,6 +100,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             held.clear()
             if text and not stack[-1][2]:
                 blocks.append((stack[-1][1], text))
+                found.append((len(text), *stack[-1][3:]))
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -83,16 +121,27 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
                 del stack[depth:]
         elif tag != "hr":
             attributes = token[4] or ""
+            _, path, furniture, around, article = stack[-1]
             inside = any(item[0] in ("article", "main") for item in stack)
-            furniture = stack[-1][2] or _is_furniture(tag, attributes, inside)
-            path = stack[-1][1]
+            furniture = furniture or _is_furniture(tag, inside)
+            names = _furniture_names(tag, attributes)
+            if tag in ("article", "main"):
+                if article is None and not names:
+                    article = token.start()
+            elif names:
+                around = (*around, len(named))
+                named.append(names)
             if tag not in _LEAVES:
-                found = _CLASS.search(attributes)
-                names = sorted(re.sub(r"\d+", "0", "".join(found.groups(""))).split()) if found else []
-                path += "/" + ".".join([tag, *names])
-            stack.append((tag, path, furniture))
+                classes = _CLASS.search(attributes)
+                path += "/" + ".".join([tag, *sorted(re.sub(
+                    r"\d+", "0", "".join(classes.groups(""))).split())] if classes else [tag])
+            stack.append((tag, path, furniture, around, article))
     held.append(page[at:])
     close_block()
+    if named:
+        furniture = _named_furniture(named, found)
+        return [block for block, (_, around, _) in zip(blocks, found, strict=True)
+                if furniture.isdisjoint(around)]
     return blocks
 
 
