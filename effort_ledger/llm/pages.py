@@ -4,7 +4,8 @@ Pages of one host share a template. Each page scores its containers by the text
 votes for the best one's path: tags with their classes, numbers generalised. Spark counts the
 votes per host. Then the winning path extracts the text of every page of that host, so a page
 with an odd article or a long advert follows its siblings. A page without the winning path uses
-its own best container.
+its own best container. Headings and leads often stand beside the container with most of the text,
+so the text is taken from the whole article around it.
 """
 
 from __future__ import annotations
@@ -85,34 +86,41 @@ def _named_furniture(named: list[frozenset[str]],
         0.9 if apart or names & _DISCUSSION else 0.5)}
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """The blocks of a page outside its furniture: path of the container, and text."""
-    blocks: list[tuple[str, str]] = []
+def text_blocks(page: str) -> list[tuple[str, str, int]]:
+    """The blocks of a page outside its furniture: path of the container, text, and how many
+    characters of the source text are links."""
+    blocks: list[tuple[str, str, int]] = []
     found: list[tuple[int, tuple[int, ...], int | None]] = []
     named: list[frozenset[str]] = []
     # tag, path, inside furniture, containers with furniture names, outermost article
     stack: list[tuple[str, str, bool, tuple[int, ...], int | None]] = [("", "", False, (), None)]
     held: list[str] = []
+    in_link, linked = False, 0
 
     def close_block() -> None:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
             if text and not stack[-1][2]:
-                blocks.append((stack[-1][1], text))
+                blocks.append((stack[-1][1], text, linked))
                 found.append((len(text), *stack[-1][3:]))
 
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             held.append(page[at:token.start()])
+            if in_link:
+                linked += token.start() - at
         at = token.end()
         tag = (token[3] or token[6] or "").lower()
+        if tag == "a":
+            in_link = not (token[2] or token[5])
         if tag == "br":
             held.append(" ")
         if tag not in _BLOCKS and tag != "button":
             continue
         close_block()
+        in_link, linked = False, 0
         if stack[-1][0] in _LEAVES and (tag in _BLOCKS and not (token[2] or token[5])):
             stack.pop()  # a new block ends an open paragraph
         if token[2] or token[5]:
@@ -145,10 +153,10 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[str, str]]) -> str | None:
+def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
     """The deepest path that still holds most of the text."""
     sizes: dict[str, int] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         parts = path.split("/")
         for depth in range(1, len(parts) + 1):
             prefix = "/".join(parts[:depth])
@@ -160,14 +168,36 @@ def best_container(blocks: list[tuple[str, str]]) -> str | None:
                key=lambda path: (path.count("/"), sizes[path], path))
 
 
+def _article_blocks(blocks: list[tuple[str, str, int]], path: str) -> list[bool]:
+    """Which blocks belong to the article around ``path``: the main or article element that
+    encloses it, or else its parents as long as they do not add mostly links. Of the page's body
+    only the text that is in no other container is added."""
+    parts = path.split("/")
+    tags = [part.partition(".")[0] for part in parts]
+    element = next((tag for tag in ("main", "article") if tag in tags), None)
+    if element:
+        path = "/".join(parts[:tags.index(element) + 1])
+    taken = [(at + "/").startswith(path + "/") for at, _, _ in blocks]
+    while any(taken) and not element and path.rpartition("/")[2].partition(".")[0] not in (
+            "", "html", "body"):
+        path = path.rpartition("/")[0]
+        whole = path.rpartition("/")[2].partition(".")[0] not in ("", "html", "body")
+        more = [not had and (at == path or whole and at.startswith(path + "/"))
+                for had, (at, _, _) in zip(taken, blocks, strict=True)]
+        gained = [block for block, new in zip(blocks, more, strict=True) if new]
+        if 2 * sum(links for _, _, links in gained) > sum(len(text) for _, text, _ in gained):
+            break
+        taken = [had or new for had, new in zip(taken, more, strict=True)]
+    return taken
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """Text of the blocks below ``path``, or below the page's own best container."""
+    """Text of the article around ``path``, or around the page's own best container."""
     blocks = text_blocks(page or "")
-    below = [text for at, text in blocks if path is not None and (at + "/").startswith(path + "/")]
-    if not below and blocks:
-        own = best_container(blocks)
-        below = [text for at, text in blocks if (at + "/").startswith(own + "/")]
-    return "\n\n".join(below)
+    taken = [] if path is None else _article_blocks(blocks, path)
+    if blocks and not any(taken):
+        taken = _article_blocks(blocks, best_container(blocks))
+    return "\n\n".join(text for (_, text, _), own in zip(blocks, taken, strict=False) if own)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
