@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effort_ledger.llm.frames import rank_of, staged
+from effort_ledger.llm.frames import staged
 from effort_ledger.llm.language import UNDETERMINED, fit_languages, identify_language
 from effort_ledger.llm.mixing import mix_sources, take_mix
 from effort_ledger.llm.pieces import encode_pieces
 from effort_ledger.llm.repeated_passages import remove_repeated_passages
-from effort_ledger.llm.simhash import near_duplicates
+from effort_ledger.llm.simhash import without_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,15 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Rows that repeat a doc_id stay or go together, as do near duplicates without an id.
-    """
-    groups = near_duplicates(docs, shingle_words=4, distance=4)
-    dropped = (groups.where("not doc_id <=> component_id")
-               .select(rank_of(F.col("doc_id")).alias("rank")).distinct())
-    packed = docs.select(rank_of(F.col("doc_id")).alias("rank"), F.struct("*").alias("doc"))
-    return packed.join(dropped, "rank", "left_anti").select("doc.*")
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    return without_near_duplicates(docs, shingle_words=4, distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

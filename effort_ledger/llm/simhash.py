@@ -49,10 +49,11 @@ def _fingerprints(shingle_words: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(data.tobytes(), shingle_words)
-                      for data in text_bytes(batch.column(1))]
+                      for data in text_bytes(batch.column("text"))]
+            keys = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
-                names=["rank", "print"])
+                [*map(batch.column, keys), pa.array(np.array(values, np.uint64).view(np.int64))],
+                names=[*keys, "print"])
     return fill
 
 
@@ -146,6 +147,16 @@ def fingerprint_links(prints: DataFrame, distance: int,
     return ordered.mapInArrow(_node_links(distance), "a long, b long")
 
 
+def _components(prints: DataFrame, key: Column, distance: int) -> DataFrame:
+    """The smallest key of each fingerprint's group: (print, component)."""
+    firsts = prints.groupBy("print").agg(F.min(key).alias("first"))
+    roots = star_forest(fingerprint_links(firsts.select("print"), distance))
+    rooted = (firsts.join(roots.withColumnRenamed("node", "print"), "print", "left")
+              .withColumn("root", F.coalesce("root", "print")))
+    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")),
+                       "root").select("print", "component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Fingerprint and near-duplicate group of each document: doc_id, fingerprint (16 hex
     digits), component_id (smallest doc_id of the group, its own if it has no near duplicate).
@@ -157,13 +168,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     """
     prints = staged(docs.select(rank_of(F.col("doc_id")).alias("rank"), "text").mapInArrow(
         _fingerprints(shingle_words), "rank long, print long"), "near_duplicates")
-    firsts = prints.groupBy("print").agg(F.min("rank").alias("first"))
-    roots = star_forest(fingerprint_links(firsts.select("print"), distance))
-    rooted = (firsts.join(roots.withColumnRenamed("node", "print"), "print", "left")
-              .withColumn("root", F.coalesce("root", "print")))
-    components = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")), "root")
+    components = _components(prints, F.col("rank"), distance)
     known = lambda column: F.nullif(F.col(column), F.lit(LAST_RANK))
-    return (prints.join(components.select("print", "component"), "print")
+    return (prints.join(components, "print")
             .select(known("rank").alias("doc_id"),
                     F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     known("component").alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4,
+                            distance: int = 4) -> DataFrame:
+    """``docs`` (doc_id, text, any others) with one row of each near-duplicate group: one with
+    the smallest doc_id. Rows that share a doc_id or have none are told apart by their text, and
+    one row stays of those that agree in both."""
+    row = [rank_of(F.col("doc_id")).alias("rank"), F.xxhash64("text").alias("content")]
+    prints = staged(docs.select(*row, "text").mapInArrow(
+        _fingerprints(shingle_words), "rank long, content long, print long"), "near_duplicates")
+    key = F.struct("rank", "content")
+    surplus = (prints.join(_components(prints, key, distance), "print")
+               .where(key != F.col("component")).select("rank", "content").distinct())
+    # Equal rows combine before the shuffle, so many copies do not meet in one task.
+    single = docs.select(*row, F.struct("*").alias("doc")).dropDuplicates(["rank", "content"])
+    return single.join(surplus, ["rank", "content"], "left_anti").select("doc.*")

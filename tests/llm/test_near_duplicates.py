@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from effort_ledger.llm.components import star_forest
 from effort_ledger.llm.gray_index import link_groups
 from effort_ledger.llm.simhash import fingerprint_links, near_duplicates
@@ -88,3 +89,19 @@ def test_documents(spark):
     expected = [(row[0], f"{code:016x}", smallest[root[code]])
                 for row, code in zip(rows, prints, strict=True)]
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(3000)) for _ in range(6)]
+    near = [text + " end" for text in texts]
+    assert all(close(plain.fingerprint(a, 4), plain.fingerprint(b, 4))
+               for a, b in zip(texts, near, strict=True))
+    rows = [(None, texts[0])] * 3 + [(None, near[0]), (None, texts[1])]  # no ids at all
+    rows += [(7, texts[2]), (7, texts[2]), (7, near[2]), (7, texts[3])]  # one id for all
+    rows += [(9, texts[4]), (8, near[4]), (None, texts[4]), (10, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    drop = corpus_pipeline.drop_near_duplicates
+    left = [(row["doc_id"], row["text"].removesuffix(" end")) for row in drop(spark, docs, "").collect()]
+    assert sorted(left, key=repr) == sorted(
+        zip([None, None, 7, 7, 8, 10], texts, strict=True), key=repr)
