@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effort_ledger.llm.clustering import cluster_vectors
+from effort_ledger.llm.filter_audit import audit_filters
 from effort_ledger.llm.hamming_search import nearest_embeddings
 from effort_ledger.llm.language import fit_languages, identify_language
 from effort_ledger.llm.mixing import mix_sources
+from effort_ledger.llm.packing import pack_documents
 from effort_ledger.llm.pages import extract_pages
 from effort_ledger.llm.pieces import decode_pieces, encode_pieces
 from effort_ledger.llm.quality import judge_quality
@@ -97,3 +100,32 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every fiftieth one, by Hamming distance of sign codes."""
     return nearest_embeddings(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=10)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ids of each document lie in the packed training sequences, as digests."""
+    sequences = pack_documents(
+        _table(spark, data_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0, size=1024)
+
+    def digest(piece: Column) -> Column:
+        ids = F.substring("ids", (piece["offset"] * 4 + 1).cast("int"),
+                          (piece["length"] * 4).cast("int"))
+        return F.struct(piece["doc_id"].alias("doc_id"), piece["start"].alias("start"),
+                        piece["length"].alias("length"), F.crc32(ids).alias("ids_crc32"),
+                        piece["doc_tokens"].alias("doc_tokens"), F.col("sequence_id"),
+                        piece["offset"].alias("offset"))
+    return sequences.select(F.inline(F.transform("pieces", digest)))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, with a digest of each centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=8, rounds=10, seed=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+                        .alias("centroid_sha256"))
