@@ -26,6 +26,26 @@ def month_text(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
+def utc_month(time: Column) -> Column:
+    """The month of a timestamp in UTC, whatever the session's time zone."""
+    return month_text(F.to_utc_timestamp(time, F.current_timezone()))
+
+
+def is_month(text: Column) -> Column:
+    """Whether a text is a ``yyyy-MM`` month; null is none."""
+    return F.coalesce(text.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit(False))
+
+
+def month_number(month: Column) -> Column:
+    """A ``yyyy-MM`` month as a running number."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
+
+
+def month_of_number(number: Column) -> Column:
+    """Inverse of :func:`month_number`."""
+    return F.format_string("%04d-%02d", F.floor(number / 12).cast("int"), number % 12 + 1)
+
+
 def is_blank_date(text: Column) -> Column:
     """Null or empty date cells: they give a null month but do not count as malformed."""
     return text.isNull() | (text == "")

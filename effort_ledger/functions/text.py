@@ -24,6 +24,20 @@ WHITESPACE_CHARS = "".join(
     + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
 
 
+def has_whitespace(col: Column) -> Column:
+    return col.rlike(WHITESPACE_CLASS)
+
+
+def strip_leading(col: Column) -> Column:
+    """Remove white space at the start."""
+    return F.ltrim(col, F.lit(WHITESPACE_CHARS))
+
+
+def first_word(col: Column) -> Column:
+    """The text before the first white space, white space at the start aside."""
+    return F.regexp_replace(strip_leading(col), rf"(?s){WHITESPACE_CLASS}.*", "")
+
+
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space as ``str.strip()`` does.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effort_ledger.functions.dates import previous_month
+from effort_ledger.functions.dates import (
+    is_month, month_number, month_of_number, previous_month)
 from effort_ledger.functions.labels import project_of
 from effort_ledger.operators.report import variance_report
 
@@ -191,3 +192,39 @@ def budget_runout(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
             .select("ticket_id", "budget_hours", "spent_hours", "active_months", "hours_per_month",
                     ((F.col("budget_hours") - F.col("spent_hours")) / F.col("hours_per_month"))
                     .alias("months_left")))
+
+
+def forecast_project_hours(bookings: DataFrame, level_share: float = 0.3, trend_share: float = 0.1,
+                           horizon: int = 3) -> DataFrame:
+    """Hours per project in the ``horizon`` months after the latest stored month.
+
+    A level and a trend follow each project's months from its first booking on, months without
+    bookings counting as 0 (double exponential smoothing); the forecast extends them. A project has
+    one sum per calendar month, so its months fit into one row.
+    """
+    monthly = (bookings.where(is_month(F.col("month")))
+               .groupBy(project_of(F.col("ticket_id")).alias("project"),
+                        month_number(F.col("month")).alias("number"))
+               .agg(F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours")))
+    last = monthly.agg(F.max("number")).scalar()
+    booked = F.map_from_entries(F.collect_list(F.struct("number", "hours")))
+    months = F.transform(F.sequence(F.min("number"), F.first("last")),
+                         lambda number: F.coalesce(booked[number], F.lit(0.0)))
+    a, b = F.lit(level_share), F.lit(trend_share)
+
+    def state(level, trend):
+        return F.struct(level.alias("level"), trend.alias("trend"))
+
+    def follow(before, hours):
+        level = a * hours + (1 - a) * (before["level"] + before["trend"])
+        return state(level, b * (level - before["level"]) + (1 - b) * before["trend"])
+
+    found = (monthly.withColumn("last", last).groupBy("project")
+             .agg(F.first("last").alias("last"), months.alias("x"))
+             .select("project", "last", F.aggregate(F.slice("x", 2, F.size("x")),
+                                                    state(F.col("x")[0], F.lit(0.0)), follow)
+                     .alias("state")))
+    return found.select("project", "last", "state", F.explode(
+        F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")).select(
+        "project", month_of_number(F.col("last") + F.col("ahead")).alias("month"),
+        (F.col("state.level") + F.col("ahead") * F.col("state.trend")).alias("forecast_hours"))

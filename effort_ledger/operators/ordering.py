@@ -1,10 +1,13 @@
-"""Previous-row lookups per key that stay balanced when one key holds most of the rows.
+"""Lookups and sums along an order that stay balanced, whatever the order is spread over.
 
-A window partitioned by the key alone would put a hot key's rows into one task. Here rows
-are windowed per ``(key, file_seq, row_no div chunk)``, a group of at most ``chunk`` rows;
+**Previous row.** A window partitioned by the key alone would put a hot key's rows into one task.
+Here rows are windowed per ``(key, file_seq, row_no div chunk)``, a group of at most ``chunk`` rows;
 the first row of each group takes the last value of the key's preceding group from a
 summary with one row per group. The summary is windowed per key, but it has one row per
 ``(file, chunk)`` of that key, not one per booking.
+
+**Running totals** over a whole table have no key to partition by. They are summed in levels: within
+ranges of positions, then over the totals of those ranges, and so on.
 """
 
 from __future__ import annotations
@@ -42,3 +45,25 @@ def previous_value(df: DataFrame, key: str, value: str, out: str,
             .withColumn(out, F.col("_prev")).withColumn(f"{out}_found", F.lit(True)))
     cols = [c for c in df.columns if not c.startswith("_")] + [out, f"{out}_found"]
     return firsts.select(*cols).unionByName(rest.select(*cols))
+
+
+def running_totals(rows: DataFrame, position: str, names: list[str], last: int,
+                   width: int = DEFAULT_CHUNK, up_to: int = Window.currentRow) -> DataFrame:
+    """``rows`` with each column of ``names`` replaced by its sum up to the row's position, or up to
+    the row before with ``up_to=-1``.
+
+    Positions are unique whole numbers from 0 to ``last``. No window has more than ``width`` rows:
+    a row gets the sum within its range of positions, plus that of all ranges before.
+    """
+    part = f"{position}_range"
+    ranged = rows.withColumn(part, F.floor(F.col(position) / width))
+    so_far = (Window.partitionBy(part).orderBy(position)
+              .rowsBetween(Window.unboundedPreceding, up_to))
+    found = ranged.withColumns({name: F.coalesce(F.sum(name).over(so_far), F.col(name) * 0)
+                                for name in names})
+    if last >= width:
+        totals = ranged.groupBy(part).agg(*[F.sum(name).alias(f"{name}_before") for name in names])
+        before = running_totals(totals, part, totals.columns[1:], last // width, width, up_to=-1)
+        found = found.join(before, part).withColumns(
+            {name: F.col(name) + F.col(f"{name}_before") for name in names})
+    return found.select(*rows.columns)

@@ -1,7 +1,8 @@
 """Proposals for people who assign budgets and check corrections. They change no ticket or budget.
 
 Budget rows that match no ticket get the stored id that their key most likely means; offers
-without any key get the ticket whose description is closest to their topic.
+without any key get the ticket whose description is closest to their topic. Offers are also set
+beside the hours that similar tickets took.
 """
 
 from __future__ import annotations
@@ -65,6 +66,35 @@ def _meeting_points(texts: DataFrame, least: float, own: str, other: str) -> Dat
                                                   .cast("int")))))
 
 
+def _similar_texts(topics: DataFrame, described: DataFrame, least: float) -> DataFrame:
+    """Pairs of topic and description with similar words: words, similarity and the columns of
+    ``described``, its own words as text_words.
+
+    Both tables have one row per set of words. The similarity is the share of words that both texts
+    have among those that either has.
+    """
+    counts = described.select(F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("word").alias("n"))
+    left = _meeting_points(_rarest_first(topics, counts), least, "topic_size", "text_size")
+    right = _meeting_points(_rarest_first(described, counts), least, "text_size", "topic_size")
+    both = F.array_intersect("ordered", "other_words")
+    shared = F.size(both)
+    similarity = shared / (F.col("topic_size") + F.col("text_size") - shared)
+    others = [name for name in described.columns if name != "words"]
+    return (left.join(right.withColumnsRenamed({"ordered": "other_words", "words": "text_words"}),
+                      ["word", "topic_size", "text_size"])
+            .where(both[0] == F.col("word"))  # a pair with several common words counts once
+            .select("words", "text_words", *others, similarity.alias("similarity"))
+            .where(F.col("similarity") >= least))
+
+
+def _with_topics(offers: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add the topic of each offer and its words."""
+    return (offers.distinct().join(topics.select("file_seq", "row_no", "topic").distinct(),
+                                   ["file_seq", "row_no"])
+            .withColumn("words", text_words(F.col("topic"))))
+
+
 def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFrame,
                          hours_per_day: float = HOURS_PER_DAY, least: float = 0.5) -> DataFrame:
     """Offers that name no ticket, with the ticket whose description fits their topic best.
@@ -74,28 +104,14 @@ def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFra
     ties the smallest id is proposed, and ``tied`` counts them. Topics and descriptions with the
     same words are compared once.
     """
-    offers = (nonzero_offers(amounts).where("jira is null and otrs is null")
-              .select("file_seq", "row_no", (F.col("amount") * hours_per_day).alias("budget_hours"))
-              .distinct().join(topics.select("file_seq", "row_no", "topic").distinct(),
-                               ["file_seq", "row_no"])
-              .withColumn("words", text_words(F.col("topic"))))
+    offers = _with_topics(
+        nonzero_offers(amounts).where("jira is null and otrs is null")
+        .select("file_seq", "row_no", (F.col("amount") * hours_per_day).alias("budget_hours")), topics)
     described = (tickets.groupBy(text_words(F.col("description")).alias("words"))
                  .agg(F.min("ticket_id").alias("ticket_id"), F.count("ticket_id").alias("tickets"))
                  .where(F.size("words") > 0))
-    counts = described.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("word").alias("n"))
-    wanted = _rarest_first(offers.select("words").where(F.size("words") > 0).distinct(), counts)
-    left = _meeting_points(wanted, least, "topic_size", "text_size")
-    right = _meeting_points(_rarest_first(described, counts), least, "text_size", "topic_size")
-    both = F.array_intersect("ordered", "other_words")
-    shared = F.size(both)
-    pairs = (left.join(right.withColumnRenamed("ordered", "other_words").drop("words"),
-                       ["word", "topic_size", "text_size"])
-             .where(both[0] == F.col("word"))  # a pair with several common words counts once
-             .select("words", "ticket_id", "tickets",
-                     (shared / (F.col("topic_size") + F.col("text_size") - shared))
-                     .alias("similarity"))
-             .where(F.col("similarity") >= least))
+    wanted = offers.select("words").where(F.size("words") > 0).distinct()
+    pairs = _similar_texts(wanted, described, least)
     best = (pairs.groupBy("words", "similarity")
             .agg(F.min("ticket_id").alias("ticket_id"), F.sum("tickets").alias("tied"))
             .groupBy("words").agg(F.max(F.struct("similarity", "ticket_id", "tied")).alias("best")))
@@ -104,6 +120,51 @@ def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFra
         F.coalesce("best.tied", F.lit(0).cast("long")).alias("tied"))
 
 
+def compare_offers_with_experience(amounts: DataFrame, topics: DataFrame, tickets: DataFrame,
+                                   spent: DataFrame, hours_per_day: float = HOURS_PER_DAY,
+                                   least: float = 0.5) -> DataFrame:
+    """Each offer beside the median of the hours that similar tickets took (``spent``).
+
+    A ticket is similar if its description shares at least ``least`` of the words with the topic.
+    The ticket that the offer itself names does not count. Hours are counted per value and set of
+    words, so no list of tickets is built, however many are alike.
+    """
+    offers = _with_topics(nonzero_offers(amounts).select(
+        "file_seq", "row_no", F.coalesce("jira", "otrs").alias("ticket_id"),
+        (F.col("amount") * hours_per_day).alias("budget_hours")), topics)
+    done = (tickets.select("ticket_id", text_words(F.col("description")).alias("text_words"))
+            .where(F.size("text_words") > 0)
+            .join(spent.where("spent_hours > 0"), "ticket_id"))
+    pairs = _similar_texts(offers.select("words").where(F.size("words") > 0).distinct(),
+                           done.select(F.col("text_words").alias("words")).distinct(), least)
+    values = done.groupBy("text_words", "spent_hours").agg(F.count("*").alias("n"))
+    alike = Window.partitionBy("words")
+    ranked = (pairs.join(values, "text_words").groupBy("words", "spent_hours")
+              .agg(F.sum("n").alias("n"))
+              .select("words", "spent_hours", F.sum("n").over(alike).alias("all"),
+                      F.sum("n").over(alike.orderBy("spent_hours")).alias("up_to")))
+    # The hours at the three ranks around the middle; without its own ticket, an offer needs others.
+    rank = lambda step: F.min(F.when(F.col("up_to") >= F.floor(F.col("all") / 2) + step,
+                                     F.col("spent_hours")))
+    middle = ranked.groupBy("words").agg(F.first("all").alias("all"), rank(0).alias("low"),
+                                         rank(1).alias("mid"), rank(2).alias("high"))
+    own = (offers.select("words", "ticket_id").distinct().join(done, "ticket_id")
+           .join(pairs.select("words", "text_words"), ["words", "text_words"])
+           .select("words", "ticket_id", F.col("spent_hours").alias("own")))
+    odd, own_hours = F.col("all") % 2 == 1, F.col("own")
+    first = F.when(F.col("low") < own_hours, F.col("low")).otherwise(F.col("mid"))
+    second = F.when(F.col("mid") < own_hours, F.col("mid")).otherwise(F.col("high"))
+    median = (F.when(own_hours.isNull() & odd, F.col("mid"))
+              .when(own_hours.isNull(), (F.col("low") + F.col("mid")) / 2)
+              .when(F.col("all") == 1, None)
+              .when(odd, (first + second) / 2).otherwise(first))
+    count = F.coalesce(F.col("all"), F.lit(0)) - F.when(own_hours.isNull(), 0).otherwise(1)
+    return (offers.join(middle, "words", "left").join(own, ["words", "ticket_id"], "left")
+            .withColumn("median_hours", median)
+            .select("file_seq", "row_no", "topic", "budget_hours", count.alias("similar_tickets"),
+                    "median_hours", (F.col("budget_hours") / F.col("median_hours")).alias("ratio")))
+
+
 def compare_reissued_timesheets(manifest: DataFrame, valid_timesheets: DataFrame,
                                 clean: DataFrame, broadcast=lambda df: df) -> DataFrame:
     """Hours per ticket and month of each re-issued workbook, next to its delivery before.

@@ -20,6 +20,7 @@ from effort_ledger.functions.dates import (
 from effort_ledger.functions.labels import (
     TICKET_PREFIXES, has_ticket_prefix, label_description, label_ticket_id, normalise_label)
 from effort_ledger.functions.text import strip_whitespace
+from effort_ledger.operators.ordering import running_totals
 from effort_ledger.operators.validation import label_files, resolve_labels
 from effort_ledger.schemas import BOOKING_COLUMNS
 
@@ -216,14 +217,14 @@ def replaced_bookings(ledger_bookings: DataFrame, clean: DataFrame,
 
 
 def replay_import_history(valid_timesheets: DataFrame, ledger_bookings: DataFrame,
-                          clean: DataFrame, first_months: DataFrame) -> DataFrame:
+                          clean: DataFrame, first_months: DataFrame, last_file: int) -> DataFrame:
     """Size and hours of the bookings table after each valid file, applied in file order.
 
     Every candidate row is alive from its own file's step until the step of the file that
     deletes it. Rows are first folded into one line per ``(file, month)`` (a map-side combined
     aggregate); each line adds its counts at its own file position and removes them at its
-    deleting file. Running sums over the per-file deltas give the table after each step; they
-    run over one row per file, never over bookings.
+    deleting file. Running sums over the per-file deltas give the table after each step. They run
+    over one row per file, in ranges; ``last_file`` is the highest file position.
     """
     groups = append_bookings(ledger_bookings, clean).groupBy("file_seq", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("hours").alias("h"), F.count("hours").alias("nh"))
@@ -242,14 +243,11 @@ def replay_import_history(valid_timesheets: DataFrame, ledger_bookings: DataFram
     deltas = adds.unionByName(removes).groupBy("pos").agg(
         F.sum("n").alias("dn"), F.sum("h").alias("dh"), F.sum("nh").alias("dnh"),
         F.sum("added").alias("added"), F.sum("deleted").alias("deleted"))
-    ordered = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = deltas.join(steps, "pos", "full").select(
-        "pos", F.coalesce("is_step", F.lit(False)).alias("is_step"),
-        F.coalesce("added", zero).alias("added"), F.coalesce("deleted", zero).alias("deleted"),
-        F.sum(F.coalesce("dn", zero)).over(ordered).alias("bookings"),
-        F.sum(F.coalesce("dh", F.lit(0.0))).over(ordered).alias("hours_sum"),
-        F.sum(F.coalesce("dnh", zero)).over(ordered).alias("hours_n"))
+    changes = deltas.join(steps, "pos", "full").select(
+        "pos", "is_step", F.coalesce("dh", F.lit(0.0)).alias("hours_sum"),
+        *[F.coalesce(name, zero).alias(alias) for name, alias in
+          (("added", "added"), ("deleted", "deleted"), ("dn", "bookings"), ("dnh", "hours_n"))])
+    timeline = running_totals(changes, "pos", ["bookings", "hours_sum", "hours_n"], last_file)
     return timeline.where("is_step").select(
-        F.col("pos").alias("file_seq"), F.col("deleted").cast("long"), F.col("added").cast("long"),
-        F.col("bookings").cast("long"),
+        F.col("pos").alias("file_seq"), "deleted", "added", "bookings",
         F.when(F.col("hours_n") > 0, F.col("hours_sum")).alias("total_hours"))

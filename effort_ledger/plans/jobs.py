@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effort_ledger import schemas
-from effort_ledger.operators import audit, budgets, report, tickets, timesheets
+from effort_ledger.operators import audit, budgets, repairs, report, tickets, timesheets
 from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.sources.store import (
-    BookingsTable, PerFileTable, TicketSnapshots, exists, read_back, remove_folder,
-    write_table)
+    FileLog, PartitionedTable, Snapshots, exists, in_values, read_back, remove_folder, write_table)
 from effort_ledger.sources.tables import Inputs
 
 FIRST_ROW_MONTH = "first_row_month"
@@ -39,15 +38,15 @@ class Warehouse:
         self.root = self.root.rstrip("/")
 
     @property
-    def bookings(self) -> BookingsTable:
-        return BookingsTable(self.spark, f"{self.root}/bookings", f"{self.root}/_staging")
+    def bookings(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/bookings", schemas.BOOKINGS, "month")
 
     @property
-    def tickets(self) -> TicketSnapshots:
-        return TicketSnapshots(self.spark, f"{self.root}/tickets")
+    def tickets(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.root}/tickets", schemas.TICKETS)
 
-    def per_file(self, name: str) -> PerFileTable:
-        return PerFileTable(self.spark, f"{self.root}/{name}")
+    def log(self, name: str, **key) -> FileLog:
+        return FileLog(self.spark, self.path(name), **key)
 
     def has(self, name: str) -> bool:
         return exists(self.spark, self.path(name))
@@ -75,7 +74,7 @@ class Warehouse:
 
 def quarantine_files(wh: Warehouse, validation: DataFrame) -> None:
     invalid = validation.where(~F.col("valid")).select("file_seq", "file_kind", "reason")
-    wh.per_file("quarantine/files").write(invalid)
+    wh.log("quarantine/files").add(invalid, validation)
 
 
 def validate_and_quarantine(wh: Warehouse, pipe: ImportRun) -> DataFrame:
@@ -101,14 +100,6 @@ def _month_list(months: DataFrame) -> list:
     return [r[0] for r in months.distinct().collect()]
 
 
-def _month_filter(months: list):
-    present = [m for m in months if m is not None]
-    cond = F.col("month").isin(present) if present else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("month").isNull()
-    return cond
-
-
 def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
                           replace: str = FIRST_ROW_MONTH, keep_budgets: bool = False
                           ) -> DataFrame:
@@ -133,10 +124,10 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
             else timesheets.month_cuts_all_months(clean))
     months = _month_list(cuts.select("month").unionByName(clean.select("month")))
     if months:
-        affected = stored.where(_month_filter(months))
+        affected = stored.where(in_values(F.col("month"), months))
         # Copies of rows already written by an earlier, interrupted run collapse here.
         candidates = timesheets.append_bookings(affected, clean).distinct()
-        wh.bookings.rewrite_months(timesheets.apply_month_cuts(candidates, cuts))
+        wh.bookings.replace(months, timesheets.apply_month_cuts(candidates, cuts))
 
     record_new_counts(wh, pipe.count_imported.join(pipe.count_new_tickets, "file_seq", "left"))
     merged = tickets.merge_tickets(stored_tickets, clean, keep_budgets=keep_budgets)
@@ -158,10 +149,10 @@ def import_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
     current = wh.tickets.read()
     pipe = ImportRun(inputs.replace(ledger_tickets=current), hours_per_day=hours_per_day)
     quarantine_files(wh, pipe.budget_validation)
-    wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
+    wh.log("quarantine/amounts").add(pipe.invalid_amounts, pipe.valid_budgets)
     normalised = wh.stage(pipe.normalised_budgets, "normalised_budgets")
     pipe.use(normalised_budgets=normalised)
-    wh.per_file("rejects").write(pipe.unmatched_budgets(current))
+    wh.log("rejects").add(pipe.unmatched_budgets(current), pipe.valid_budgets)
     write_table(pipe.count_unmatched(current), wh.path("audit/budget_imports"))
     target = wh.tickets.write_new(budgets.import_budgets(current, normalised))
     wh.remove_staged()
@@ -206,8 +197,8 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
     months = _month_list(clean.select("month"))
     if months:
-        candidates = timesheets.append_bookings(stored.where(_month_filter(months)), clean)
-        wh.bookings.rewrite_months(candidates.distinct())
+        affected = stored.where(in_values(F.col("month"), months))
+        wh.bookings.replace(months, timesheets.append_bookings(affected, clean).distinct())
     wh.remove_staged()
     return wh.bookings.read()
 
@@ -216,7 +207,7 @@ def quarantine_copies_job(spark: SparkSession, inputs: Inputs, warehouse: str) -
     """Report positions delivered more than once and quarantine their extra copies."""
     wh = Warehouse(spark, warehouse)
     for name, rows in (("timesheet", inputs.timesheet_rows), ("budget", inputs.budget_rows)):
-        wh.per_file(f"quarantine/copies_{name}").write(audit.extra_copies(rows))
+        wh.log(f"quarantine/copies_{name}").add(audit.extra_copies(rows), inputs.source_files)
     return audit.duplicate_deliveries(inputs.timesheet_rows, inputs.budget_rows)
 
 
@@ -232,3 +223,47 @@ def reset_tables_job(spark: SparkSession, warehouse: str) -> DataFrame:
         table.write_new(spark.createDataFrame([], schema))
         rows.append((name, held, table.read().count()))
     return spark.createDataFrame(rows, "table_name string, rows_removed long, rows_left long")
+
+
+def release_budgets_job(spark: SparkSession, inputs: Inputs, warehouse: str) -> DataFrame:
+    """Import the budgets once more, with a comma in an amount read as a decimal point.
+
+    Per row that was quarantined for its amount, returns what becomes of it. The tickets are written
+    as a new snapshot. Amounts that are still no numbers stay in quarantine; all rows that match no
+    ticket go to the rejects.
+    """
+    wh = Warehouse(spark, warehouse)
+    wh.tickets.seed(inputs.ledger_tickets)
+    current = wh.tickets.read()
+    pipe = ImportRun(inputs.replace(ledger_tickets=current))
+    released = wh.stage(repairs.read_comma_amounts(pipe.budget_cells), "released")
+    counted = wh.stage(pipe.normalised_budgets.unionByName(
+        released.where("problem is null").select(*pipe.normalised_budgets.columns)), "budgets")
+    out = wh.path("released_budgets")
+    write_table(repairs.release_outcomes(released, counted, current), out)
+    outcomes = read_back(spark, out, ["file_seq", "row_no", "amount_text", "ticket_id",
+                                      "budget_hours", "outcome"])
+    wh.log("quarantine/amounts").add(
+        outcomes.where("outcome = 'unreadable'").select("file_seq", "row_no", "amount_text"),
+        pipe.valid_budgets)
+    wh.log("rejects").add(budgets.unmatched_budgets(counted, current), pipe.valid_budgets)
+    wh.tickets.write_new(budgets.import_budgets(current, counted))
+    wh.remove_staged()
+    return outcomes
+
+
+def repair_tickets_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Give the bookings of misread ticket ids to the tickets meant, and drop the misread tickets.
+
+    Returns one row per ticket that gains bookings. Only months with such bookings are rewritten,
+    and no booking is lost; a second run finds nothing.
+    """
+    wh = Warehouse(spark, warehouse)
+    bookings, ticket_table = wh.bookings.read(), wh.tickets.read()
+    found = wh.stage(repairs.repair_report(bookings, ticket_table), "repairs")
+    months = _month_list(repairs.misread(bookings).select("month"))
+    if months:
+        wh.bookings.replace(months, repairs.correct_bookings(
+            bookings.where(in_values(F.col("month"), months))))
+    wh.tickets.write_new(repairs.correct_tickets(ticket_table))
+    return found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from effort_ledger import schemas
 from effort_ledger.functions.labels import TICKET_PREFIXES
 from effort_ledger.operators import (
-    analytics, audit, budgets, report, suggestions, tickets, timesheets)
+    analytics, audit, budgets, headers, history, report, suggestions, tickets, timesheets)
 from effort_ledger.plans import jobs
 from effort_ledger.plans.import_run import ImportRun
 from effort_ledger.session import new_run_dir
@@ -136,8 +136,9 @@ def replaced_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_import_history(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = _pipe(spark, data_dir)
+    last_file = pipe.manifest.agg(F.max("file_seq")).first()[0] or 0
     return timesheets.replay_import_history(pipe.valid_timesheets, pipe.inputs.ledger_bookings,
-                                            pipe.clean_bookings, pipe.first_row_month)
+                                            pipe.clean_bookings, pipe.first_row_month, last_file)
 
 
 def middle_valid_timesheet(pipe: ImportRun) -> int:
@@ -230,8 +231,8 @@ def invalid_budget_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with unreadable amounts; they are written to the amount quarantine table."""
     pipe = _pipe(spark, data_dir)
     wh = jobs.Warehouse(spark, new_run_dir(spark, "invalid_budget_amounts"))
-    wh.per_file("quarantine/amounts").write(pipe.invalid_amounts)
-    return wh.per_file("quarantine/amounts").read(schemas.QUARANTINED_AMOUNTS)
+    wh.log("quarantine/amounts").add(pipe.invalid_amounts, pipe.valid_budgets)
+    return wh.log("quarantine/amounts").read(schemas.QUARANTINED_AMOUNTS)
 
 
 def fill_missing_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +265,8 @@ def unmatched_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected budget rows; they are appended, once per file, to the rejects table."""
     pipe = _pipe(spark, data_dir)
     wh = jobs.Warehouse(spark, new_run_dir(spark, "unmatched_budgets"))
-    wh.per_file("rejects").write(pipe.unmatched_budgets())
-    return wh.per_file("rejects").read(schemas.REJECTED_BUDGETS)
+    wh.log("rejects").add(pipe.unmatched_budgets(), pipe.valid_budgets)
+    return wh.log("rejects").read(schemas.REJECTED_BUDGETS)
 
 
 def count_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,3 +461,56 @@ def compare_reissued_timesheets(spark: SparkSession, data_dir: str) -> DataFrame
     pipe = _pipe(spark, data_dir)
     return suggestions.compare_reissued_timesheets(pipe.manifest, pipe.valid_timesheets,
                                                    pipe.clean_bookings, pipe.per_file)
+
+
+def compare_offers_with_experience(spark: SparkSession, data_dir: str,
+                                   least: float = 0.5) -> DataFrame:
+    """Offers beside the hours that tickets with a similar description really took."""
+    pipe = _pipe(spark, data_dir)
+    return suggestions.compare_offers_with_experience(
+        pipe.budget_amounts, pipe.inputs.budget_rows, pipe.inputs.ledger_tickets,
+        report.spent_hours(pipe.inputs.ledger_bookings), least=least)
+
+
+def propose_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which headers of a workbook without the expected ones most likely stand for them."""
+    pipe = _pipe(spark, data_dir)
+    return headers.propose_header_mapping(pipe.manifest)
+
+
+# -- budgets and hours over time --------------------------------------------------------
+
+def budget_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of each stored ticket under every budget that was in force."""
+    pipe = _pipe(spark, data_dir)
+    return history.budget_periods(pipe.manifest, pipe.normalised_budgets,
+                                  pipe.inputs.ledger_bookings, pipe.inputs.ledger_tickets)
+
+
+def explain_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which file moved the remaining hours of each ticket in a refresh of the ledger."""
+    pipe = _pipe(spark, data_dir)
+    return history.explain_report_changes(
+        pipe.inputs.ledger_bookings, pipe.inputs.ledger_tickets, pipe.clean_bookings,
+        pipe.first_row_month, pipe.normalised_budgets, pipe.merged_tickets)
+
+
+def forecast_project_hours(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Hours that each project will book in the coming months, from its level and trend."""
+    return analytics.forecast_project_hours(_ledger(spark, data_dir).ledger_bookings,
+                                            horizon=horizon)
+
+
+# -- repairs ----------------------------------------------------------------------------
+
+def release_quarantined_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply quarantined budget amounts that are numbers with a decimal comma."""
+    return jobs.release_budgets_job(spark, _ledger(spark, data_dir),
+                                    new_run_dir(spark, "release_quarantined_budgets"))
+
+
+def repair_misread_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the ledger, then give hours booked on misread ticket ids to the tickets meant."""
+    warehouse = new_run_dir(spark, "repair_misread_tickets")
+    jobs.refresh_ledger_job(spark, _ledger(spark, data_dir), warehouse)
+    return jobs.repair_tickets_job(spark, warehouse)

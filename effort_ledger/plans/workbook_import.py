@@ -53,9 +53,9 @@ def import_workbook_folders(spark: SparkSession, timesheet_folder: str, budget_f
         budgets.withColumn("kind", F.lit(BUDGET)))
     unreadable = F.coalesce(~F.col("error").startswith(workbooks.MissingSheet.__name__), F.lit(False))
     reason = (F.when(F.col("file_seq").isNull(), "missing_number").when(unreadable, "unreadable"))
-    wh.per_file("quarantine/workbooks").write(
+    wh.log("quarantine/workbooks", key=workbooks.DECODED_SCHEMA["path"]).add(
         both.select("file_seq", F.col("kind").alias("file_kind"), reason.alias("reason"), "path")
-        .where("reason is not null").distinct())
+        .where("reason is not null").distinct(), both)
 
     def readable(decoded: DataFrame) -> DataFrame:
         return decoded.where(reason.isNull())

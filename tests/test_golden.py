@@ -23,14 +23,14 @@ def test_golden_scenario(spark, scratch):
                      for r in spark.read.parquet(wh.path("audit/timesheet_imports")).collect()}
             assert audit == {1: (5, 4)}
         if step == 2:
-            rejects = wh.per_file("rejects").read(schemas.REJECTED_BUDGETS).where("file_seq = 2").collect()
+            rejects = wh.log("rejects").read(schemas.REJECTED_BUDGETS).where("file_seq = 2").collect()
             assert Counter((r.ticket_id, r.budget_hours) for r in rejects) == Counter(
                 [("4712.0", 16.0), ("BAB-99", 8.0), ("BAB-99", 8.0)])
     final = Counter(map(tuple, wh.tickets.read().collect()))
     assert final == Counter([("AARE-2", " Search", 0.0), ("BAB-1", "Rework", 10.0),
                              ("BAB-3", None, 0.0), ("BAB-6", "Note: x", 3.0),
                              ("BAB-7", "Late entry", 0.0)])
-    rejects = wh.per_file("rejects").read(schemas.REJECTED_BUDGETS).where("file_seq = 5").collect()
+    rejects = wh.log("rejects").read(schemas.REJECTED_BUDGETS).where("file_seq = 5").collect()
     assert [(r.ticket_id, r.budget_hours) for r in rejects] == [(None, 5.0)]
 
 

@@ -56,7 +56,7 @@ def test_folders_are_imported_and_odd_files_set_aside(spark, scratch, tmp_path):
 
     wh = Warehouse(spark, scratch)
     columns = "file_seq long, reason string"
-    invalid = {tuple(row) for row in wh.per_file("quarantine/files").read(columns).collect()}
+    invalid = {tuple(row) for row in wh.log("quarantine/files").read(columns).collect()}
     assert {(2, "bad_date"), (5, "missing_sheet")} <= invalid
-    aside = wh.per_file("quarantine/workbooks").read(columns).collect()
+    aside = wh.log("quarantine/workbooks").read(columns).collect()
     assert {tuple(row) for row in aside} == {(3, "unreadable"), (None, "missing_number")}
