@@ -1,21 +1,26 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-Three machines are compiled from the model file: the normaliser (spaces become the mark U+2581,
-one goes in front), the pieces (one arc per piece, from its characters to its id) and the byte
-fallback (an unknown character becomes the ids of its UTF-8 bytes). Composed with a text they
-form a lattice, and its shortest path in the tropical semiring (weights add along a path, the
-smallest sum wins) is the encoding.
+Three machines are compiled from the model file. The normaliser maps characters to input symbols:
+spaces become the mark U+2581, and one goes in front. The piece machine is a trie that reads the
+symbols of a piece and writes its id. The byte fallback reads any character that is no piece and
+writes the ids of its UTF-8 bytes. Composed with a text they form a lattice of arcs, and its
+shortest path in the tropical semiring (weights add along a path, the smallest sum wins) is the
+encoding.
 
 The weights of a byte-pair model order its merges; their sum does not rank encodings. What
 identifies the right encoding is that every two neighbouring pieces stay apart when their text
 is merged on its own. So an arc weighs nothing after a piece it may follow and infinity after any
 other. One path of finite weight then ends at each position, and the search keeps only that.
+
+No piece has a mark behind another character, so texts fall apart into words. The distinct words of
+many texts are composed and searched together, on arrays.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,10 +31,16 @@ from pyspark.sql import functions as F
 from effort_ledger.llm.frames import with_results
 
 MARK = "▁"
-CACHED_WORDS = 400_000
-CACHED_LENGTH = 64
+#: Characters of the texts encoded together.
+TEXT_AT_ONCE = 1 << 20
+#: Bytes of the remembered words, with their ids, of one Python worker.
+REMEMBERED_BYTES = 1 << 26
+_WORD_OVERHEAD = 200
+_KNOWN_PAIRS = 1 << 20
 _NEVER = 1 << 60
-_RUNS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+_RUNS = re.compile(" +[^ ]*")
+#: What ends at a position: no path, a path whose last arc is no piece, or a piece id.
+_UNREACHED, _NO_PIECE = -2, -1
 
 
 def _merge(piece: str, ranks: dict[str, int]) -> tuple[list, list]:
@@ -49,27 +60,43 @@ def _merge(piece: str, ranks: dict[str, int]) -> tuple[list, list]:
     return [*ends, (piece, _NEVER)], [*heads, (piece, _NEVER)]
 
 
+def _utf8_sizes(characters: np.ndarray) -> np.ndarray:
+    return 1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF)
+
+
+class _WordIds(dict):
+    """Ids of words met in several batches, and behind them those of the last batch."""
+
+    def __init__(self) -> None:
+        self.recent: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.recent[word]
+
+
 @dataclass
 class PieceTransducer:
     """Compiled form of a byte-pair SentencePiece model with byte fallback.
 
-    ``ends`` and ``heads`` hold, for each piece, its last and first part at every stage of its
-    own merging, each with the rank of the merge that swallows it. ``starts`` holds every
-    beginning of a piece, ``joints`` every two neighbouring characters inside one.
+    ``symbols`` maps code points to input symbols, 0 for characters in no piece. The trie has the
+    transition ``arcs`` (state times the number of symbols, plus symbol, sorted), which lead to
+    ``targets``; ``finals`` has the piece that ends in a state. Memories of words and of pairs of
+    pieces speed up later texts; they are bounded and change no result.
     """
 
-    ids: dict[str, int]
+    pieces: list[str]
     ranks: dict[str, int]
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     outputs: list[bytes]
-    ends: dict[str, list[tuple[str, int]]]
-    heads: dict[str, list[tuple[str, int]]]
-    starts: set[str]
-    joints: set[str]
-    prefixed: bool
-    follows: dict[tuple[str, str], bool] = field(default_factory=dict)
-    known: dict[str, bytes] = field(default_factory=dict)
-    older: dict[str, bytes] = field(default_factory=dict)
+    symbols: np.ndarray
+    arcs: np.ndarray
+    targets: np.ndarray
+    finals: np.ndarray
+    borders: dict[int, tuple[list, list]] = field(default_factory=dict)
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    follows: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
+    known: _WordIds = field(default_factory=_WordIds)
+    known_bytes: int = 0
 
     @classmethod
     def compile(cls, model_file: str) -> PieceTransducer:
@@ -79,35 +106,39 @@ class PieceTransducer:
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
         rules = model.normalizer_spec
-        if (model.trainer_spec.model_type != proto.TrainerSpec.BPE
-                or rules.precompiled_charsmap or rules.remove_extra_whitespaces):
-            raise ValueError("only byte-pair models that keep the characters of a text")
+        if (model.trainer_spec.model_type != proto.TrainerSpec.BPE or rules.precompiled_charsmap
+                or rules.remove_extra_whitespaces or not rules.add_dummy_prefix):
+            raise ValueError("only byte-pair models that keep the characters of a text and put a "
+                             "space in front")
         kinds = proto.ModelProto.SentencePiece
         normal = {p.piece: at for at, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         by_score = sorted(normal, key=lambda piece: -model.pieces[normal[piece]].score)
-        ranks = {piece: rank for rank, piece in enumerate(by_score)}
-        bytes_at = [at for at, p in enumerate(model.pieces) if p.type == kinds.BYTE]
+        byte_ids = [at for at, p in enumerate(model.pieces) if p.type == kinds.BYTE]
         outputs = [p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL else b""
                    for p in model.pieces]
-        for value, at in enumerate(bytes_at):
+        for value, at in enumerate(byte_ids):
             outputs[at] = bytes([value])
-        ends, heads = {}, {}
-        for piece in normal:
-            ends[piece], heads[piece] = _merge(piece, ranks)
-        starts = {piece[:end] for piece in normal for end in range(1, len(piece) + 1)}
-        joints = {piece[at: at + 2] for piece in normal for at in range(len(piece) - 1)}
-        return cls(normal, ranks, bytes_at, outputs, ends, heads, starts, joints,
-                   rules.add_dummy_prefix)
-
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the joined text of two pieces keeps their border."""
-        found = self._keeps_border(self.ends[left], self.heads[right])
-        if len(self.follows) > CACHED_WORDS:
-            self.follows.clear()
-        self.follows[left, right] = found
-        return found
 
-    def _keeps_border(self, ends: list[tuple[str, int]], heads: list[tuple[str, int]]) -> bool:
+        letters = sorted({ord(letter) for piece in normal for letter in piece})
+        symbols = np.zeros(0x110000, np.int32)
+        symbols[letters] = np.arange(1, len(letters) + 1)
+        symbols[ord(" ")] = symbols[ord(MARK)]
+        states = {piece[:end]: 0 for piece in normal for end in range(len(piece) + 1)}
+        states = {start: at for at, start in enumerate(sorted(states, key=len))}
+        arcs = np.array([states[start[:-1]] * (len(letters) + 1) + symbols[ord(start[-1])]
+                         for start in states if start], np.int64)
+        order = np.argsort(arcs)
+        return cls([p.piece for p in model.pieces], {piece: at for at, piece in enumerate(by_score)},
+                   np.array(byte_ids, np.int32), outputs, symbols, arcs[order],
+                   np.arange(1, len(states))[order],
+                   np.array([normal.get(start, _NO_PIECE) for start in states]))
+
+    def _keeps_border(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two pieces keeps their border."""
+        for piece in (left, right):
+            if piece not in self.borders:
+                self.borders[piece] = _merge(self.pieces[piece], self.ranks)
+        ends, heads = self.borders[left][0], self.borders[right][1]
         i = j = 0
         while True:
             (a, a_until), (b, b_until) = ends[i], heads[j]
@@ -121,96 +152,155 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Ids along the one path of finite weight through the lattice of a normalised text."""
-        size, ids, starts, follows = len(text), self.ids, self.starts, self.follows
-        #: Per position: the piece that ends there ("" after raw bytes), and where it begins.
-        state: list[tuple[str, int] | None] = [None] * (size + 1)
-        state[0] = ("", 0)
-        for start in range(size):
-            if state[start] is None:
-                continue
-            before = state[start][0]
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                if piece not in starts:
-                    break
-                if state[end] is None and piece in ids:
-                    allowed = not before or follows.get((before, piece))
-                    if allowed is None:
-                        allowed = self.may_follow(before, piece)
-                    if allowed:
-                        state[end] = (piece, start)
-            if text[start] not in ids:
-                state[start + 1] = ("", start)
-        path, end = [], size
-        while end:
-            piece, start = state[end]
-            path += ([ids[piece]] if piece else
-                     [self.byte_ids[value] for value in reversed(text[start:end].encode())])
-            end = start
-        return path[::-1]
-
-    def _encode_part(self, part: str) -> bytes:
-        """Encode a part and remember it. No piece covers two characters that are no joint, so
-        the part falls apart there, and words that differ in punctuation share their search."""
-        code = self.older.get(part)
-        if code is not None:  # frequent parts outlive a full memory
-            self._remember(part, code)
-            return code
-        cuts = [0, *(at for at in range(1, len(part)) if part[at - 1: at + 1] not in self.joints),
-                len(part)]
-        codes = []
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            bit = part[start:end]
-            code = self.known.get(bit) or self.older.get(bit)
-            if code is None:
-                code = np.array(self.shortest_path(bit), np.int32).tobytes()
-                self._remember(bit, code)
-            codes.append(code)
-        self._remember(part, code := b"".join(codes))
-        return code
-
-    def _remember(self, part: str, code: bytes) -> None:
-        if len(part) <= CACHED_LENGTH:
-            if len(self.known) > CACHED_WORDS:
-                self.older, self.known = self.known, {}
-            self.known[part] = code
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as 32-bit integers. No piece has a mark behind another character, so a
-        text falls apart before each run of marks, and frequent parts are looked up."""
-        if not text:
-            return b""
-        text = text.replace(" ", MARK)
-        parts = _RUNS.findall(MARK + text if self.prefixed else text)
-        codes = list(map(self.known.get, parts))
-        if None in codes:
-            codes = [self._encode_part(part) if code is None else code
-                     for part, code in zip(parts, codes, strict=True)]
-        return b"".join(codes)
+    def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Per pair of pieces, whether an arc for the right one weighs nothing after the left one."""
+        pairs = left * len(self.pieces) + right
+        at = np.searchsorted(self.pairs, pairs)
+        new = np.append(self.pairs, -1)[at] != pairs
+        if new.any():
+            added = np.unique(pairs[new])
+            found = [self._keeps_border(*divmod(pair, len(self.pieces))) for pair in added.tolist()]
+            if len(self.pairs) > _KNOWN_PAIRS:
+                self.pairs, self.follows = self.pairs[:0], self.follows[:0]
+                return self.may_follow(left, right)
+            places = np.searchsorted(self.pairs, added)
+            self.pairs = np.insert(self.pairs, places, added)
+            self.follows = np.insert(self.follows, places, found)
+            at = np.searchsorted(self.pairs, pairs)
+        return self.follows[at]
+
+    def compose(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arcs of the lattice: every start, end and piece that reads the symbols between."""
+        starts, states = np.flatnonzero(symbols), 0
+        found, size = [], 0
+        while len(starts):
+            wanted = states * (self.symbols.max() + 1) + symbols[starts + size]
+            at = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            reads = self.arcs[at] == wanted
+            starts, states, size = starts[reads], self.targets[at[reads]], size + 1
+            pieces = self.finals[states]
+            whole = pieces >= 0
+            found.append((starts[whole], starts[whole] + size, pieces[whole]))
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True)) if found else (
+            starts, starts, starts)
+
+    def shortest_paths(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as 32-bit integers, along its one path of finite weight."""
+        # The words lie behind one another, each with a mark in front and an end behind it.
+        text = np.frombuffer("".join([f" {word}\n" for word in words]).encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        ends = np.cumsum(sizes) - 1
+        symbols = self.symbols[text]
+        symbols[ends] = 0
+        offsets = np.arange(len(text)) - np.repeat(ends + 1 - sizes, sizes)
+
+        starts, stops, pieces = self.compose(symbols)
+        single = np.zeros(len(text), bool)
+        single[starts[stops == starts + 1]] = True
+        single[ends] = True
+        order = np.argsort(offsets[starts], kind="stable")
+        starts, stops, pieces = starts[order], stops[order], pieces[order]
+        fallback = np.flatnonzero(~single)
+        fallback = fallback[np.argsort(offsets[fallback], kind="stable")]
+        steps = np.arange(sizes.max())
+        arcs_from = np.searchsorted(offsets[starts], steps)
+        bytes_from = np.searchsorted(offsets[fallback], steps)
+
+        reached = np.full(len(text), _UNREACHED)
+        came_from = np.zeros(len(text), np.int64)
+        reached[ends + 1 - sizes] = _NO_PIECE
+        for step in range(len(steps) - 1):
+            part = slice(arcs_from[step], arcs_from[step + 1])
+            start, stop, piece = starts[part], stops[part], pieces[part]
+            before = reached[start]
+            free = (before != _UNREACHED) & (reached[stop] == _UNREACHED)
+            start, stop, piece, before = start[free], stop[free], piece[free], before[free]
+            light = before == _NO_PIECE
+            light[~light] = self.may_follow(before[~light], piece[~light])
+            reached[stop[light]], came_from[stop[light]] = piece[light], start[light]
+            start = fallback[bytes_from[step]: bytes_from[step + 1]]
+            start = start[reached[start] != _UNREACHED]
+            reached[start + 1], came_from[start + 1] = _NO_PIECE, start
+        return self._ids_along(text, reached, came_from, ends, sizes)
+
+    def _ids_along(self, text: np.ndarray, reached: np.ndarray, came_from: np.ndarray,
+                   ends: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """Follow the paths back from the ends of the words and write out their ids."""
+        on_path, first = np.zeros(len(text), bool), np.repeat(ends + 1 - sizes, sizes)
+        at = ends
+        while len(at):
+            on_path[at] = True
+            at = came_from[at]
+            at = at[at > first[at]]
+        at = np.flatnonzero(on_path)
+        pieces, characters = reached[at], text[came_from[at]]
+        is_bytes = pieces == _NO_PIECE
+        counts = np.where(is_bytes, _utf8_sizes(characters), 1)
+        ids = np.repeat(pieces, counts).astype(np.int32)
+        raw = characters[is_bytes].astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(is_bytes, counts)] = self.byte_ids[np.frombuffer(raw, np.uint8)]
+        stops = 4 * np.cumsum(counts)[np.searchsorted(at, ends)]
+        data = ids.tobytes()
+        return [data[start:stop] for start, stop in zip([0, *stops[:-1].tolist()], stops.tolist(),
+                                                        strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words. Words met in two batches are kept, those of one are not."""
+        again = words & self.known.recent.keys()
+        for word in again:
+            self.known[word] = self.known.recent[word]
+            self.known_bytes += _WORD_OVERHEAD + 5 * len(word)
+        new = list(words - again)
+        self.known.recent = dict(zip(new, self.shortest_paths(new), strict=True)) if new else {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers; none for a null or empty text."""
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = _WordIds(), 0
+        split = []
+        for text in texts:
+            text = (text or "").replace(MARK, " ")
+            odd = "  " in text or text[:1] == " "
+            # Every word has the mark before it left out.
+            split.append([run[1:] for run in _RUNS.findall(" " + text)] if odd
+                         else text.split(" ") if text else [])
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids: the inverse transducer."""
         text = b"".join(map(self.outputs.__getitem__, ids.tolist()))
-        return text[1 if self.prefixed and text[:1] == b" " else 0:].decode(errors="replace")
+        return text[text[:1] == b" ":].decode(errors="replace")
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _in_parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``TEXT_AT_ONCE`` characters; a longer text stays whole."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        size += len(part[-1] or "")
+        if size >= TEXT_AT_ONCE:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``docs`` (text, any others) with the column piece_ids, the ids of the whole text.
 
-    A null or empty text has no ids. An existing column piece_ids is replaced. The model file is
-    read where the job starts; tasks get its compiled form.
+    A null or empty text has no ids; a text of any length is encoded whole. Repeated rows get the
+    same ids, and an empty table gives an empty table. An existing column piece_ids is replaced. The
+    model file is read where the job starts; tasks get its compiled form.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         PieceTransducer.compile(model_file or default_model()))
 
     def encode(texts: pa.Array) -> pa.Array:
-        codes = [shared.value.encode(text.as_py()) for text in texts]
+        codes = [code for part in _in_parts(texts) for code in shared.value.encode(part)]
         ends = np.cumsum([0, *(len(code) // 4 for code in codes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends),
                                         pa.array(np.frombuffer(b"".join(codes), np.int32)))

@@ -57,6 +57,27 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     for row in decode_pieces(encode_pieces(docs)).collect():
         assert row["piece_ids"] == library.encode(row["text"] or ""), row["text"]
         assert row["decoded"] == library.decode(row["piece_ids"])
+    assert encode_pieces(docs.where("false")).collect() == []
+
+
+@needs_files
+def test_words_searched_together_equal_the_library(monkeypatch):
+    """Random texts (made up here), encoded batch by batch with a memory that is often full."""
+    import sentencepiece
+
+    from effort_ledger.llm import pieces
+
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    parts = ["the", "Straße", "▁", "  ", " ", "\n", "xxxx", "====", "漢字", "🎉", "é", "\u0301", "12",
+             "don't", "\t", "</s>", "<unk>", "<0x41>", "\x00"]
+    chance, machine = random.Random(1), pieces.PieceTransducer.compile(path)
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(pieces, "_KNOWN_PAIRS", 100)
+    for _ in range(40):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(100)]
+        found = [np.frombuffer(code, np.int32).tolist() for code in machine.encode(texts)]
+        assert found == [library.encode(text) for text in texts]
 
 
 @needs_files
