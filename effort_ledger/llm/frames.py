@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effort_ledger.session import ensure_checkpoint_dir, new_run_dir
 
 LAST_RANK = (1 << 63) - 1
+#: Parts into which equal rows are dealt.
+DEALS = 1024
 #: A word: anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +48,26 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def dealt(frame: DataFrame) -> DataFrame:
+    """Deal the rows over ``deal``, evenly and whatever they hold. Stage the result to use it."""
+    return frame.withColumn("deal", F.monotonically_increasing_id() % DEALS)
+
+
+def number_equal_rows(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Number the rows with equal ``keys`` (none of them null) from 0 on, as column ``copy``.
+
+    ``frame`` is a staged table of ``dealt`` rows. They are numbered within each deal, so a group that
+    holds much of the table is spread over many tasks.
+    """
+    group = [*keys, "deal"]
+    before = Window.partitionBy(*keys).orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
+    starts = frame.groupBy(*group).count().select(
+        *group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("deal")) - 1
+    return (frame.withColumn("copy", within).join(starts, group)
+            .withColumn("copy", F.col("copy") + F.col("start")).drop("start", "deal"))
+
+
 def rank_of(column: Column) -> Column:
     """Document order: by id, rows without an id last."""
     return F.coalesce(column.cast("long"), F.lit(LAST_RANK))

@@ -79,10 +79,13 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
     Both tables have vec_id and code (binary, whole 16-bit segments). Only codes of equal length
     are compared. Ties go to the smaller vec_id, a query that is also a row finds itself, and rows
-    without code or vec_id take no part. Repeated rows count each.
+    without code or vec_id take no part. Repeated rows count each as neighbours; a query that is
+    repeated is searched once and gets its neighbours as often. Codes of any length are compared
+    whole. Without rows or queries, the result is empty.
     """
     present = "code is not null and length(code) > 0 and vec_id is not null"
-    rows, queries = rows.where(present), queries.where(present)
+    rows = rows.where(present)
+    queries = queries.where(present).groupBy("vec_id", "code").agg(F.count("*").alias("copies"))
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     size = F.length("code").alias("size")
@@ -94,7 +97,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     by = ["size", "shard", "block"]
     left = rows.select("vec_id", "code", size, deal(shards, 1).alias("shard"),
                        every(blocks).alias("block"))
-    right = queries.select("vec_id", "code", size, every(shards).alias("shard"),
+    right = queries.select("vec_id", "code", "copies", size, every(shards).alias("shard"),
                            deal(blocks, 2).alias("block"))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
@@ -102,18 +105,21 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         if len(shard) and len(block):
             shard = shard.sort_values("vec_id", kind="stable")
             ids, tables = shard["vec_id"].to_numpy(), SegmentTables(_codes(shard["code"]))
-            for query_id, code in zip(block["vec_id"], _codes(block["code"]), strict=True):
+            for query, code in zip(block.itertuples(), _codes(block["code"]), strict=True):
                 best, distance = tables.nearest(code, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best],
-                                           "distance": distance.astype(np.int32)}))
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "distance": []}, dtype=np.int64)
+                found.append(pd.DataFrame({
+                    "query_id": query.vec_id, "query": query.code, "copies": query.copies,
+                    "vec_id": ids[best], "distance": distance.astype(np.int32)}))
+        empty = pd.DataFrame({name: [] for name in ("query_id", "query", "copies", "vec_id", "distance")})
         return pd.concat(found) if found else empty
 
     found = (left.groupBy(*by).cogroup(right.groupBy(*by))
-             .applyInPandas(search, "query_id long, vec_id long, distance int"))
-    order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+             .applyInPandas(search, "query_id long, query binary, copies long, vec_id long, distance int"))
+    order = Window.partitionBy("query_id", "query").orderBy("distance", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "distance"))
+            .select("query_id", "rank", "vec_id", "distance",
+                    F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .drop("col"))
 
 
 def nearest_embeddings(embeddings: DataFrame, is_query, k: int = 10) -> DataFrame:

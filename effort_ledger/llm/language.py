@@ -131,8 +131,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text, all of it, decides. lang_pred is a language the model learned, or ``und`` if
     the text is null or has no letter, or if the model knows no language; score is 0 for those and
-    else lies between 0 and 1.
-    Existing columns with these names are replaced.
+    else lies between 0 and 1. Of languages with equal scores the first in text order is taken, and
+    equal texts get the same language. An empty table gives an empty table. Existing columns with
+    these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -19,11 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effort_ledger.llm.frames import WORD_PATTERN, checkpointed, rank_of, staged
+from effort_ledger.llm.frames import (
+    WORD_PATTERN, checkpointed, dealt, number_equal_rows, rank_of, staged)
 
 CHUNK_ROWS = 4000
 _CLOSE = 1e-9
-_OPEN_SCHEMA = "rank long, size long, number long, chunk long, chance double"
+#: What tells a row from all others: source, place, text, and its number among equal rows.
+_ROW = ["number", "rank", "content", "copy"]
+_OPEN_SCHEMA = "number long, rank long, content long, copy long, size long, chunk long, chance double"
 
 
 def word_count(text: Column) -> Column:
@@ -91,7 +94,7 @@ def settle(sizes: list[int], chances: list[float], draw: random.Random) -> list[
 
 def _settle_chunk(seed: int, last: bool):
     def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values(["size", "rank"], ascending=[False, True], kind="stable")
+        chunk = chunk.sort_values(["size", *_ROW], ascending=[False] + [True] * len(_ROW))
         draw = random.Random(f"{seed} {chunk['number'].iloc[0]} {chunk['chunk'].iloc[0]}")
         chances = settle(chunk["size"].tolist(), chunk["chance"].tolist(), draw)
         if last:
@@ -107,29 +110,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_sha
     (words), source_size, target (words of its source in the mix) and copies.
 
     Reruns give the same mix. A null text has size 0, a null source is a source of its own. Rows
-    without doc_id take part. An empty table gives an empty mix.
+    without doc_id take part, and equal rows are drawn one by one. Texts of any length count whole. An
+    empty table gives an empty mix.
     """
-    sized = staged(docs.select(rank_of(F.col("doc_id")).alias("rank"), "doc_id", "source",
-                               F.xxhash64("text").alias("content"),
-                               word_count(F.col("text")).alias("size")), "mixing")
+    sized = staged(dealt(docs.select(rank_of(F.col("doc_id")).alias("rank"), "doc_id", "source",
+                                     F.xxhash64("text").alias("content"),
+                                     word_count(F.col("text")).alias("size"))), "mixing")
     targets = source_targets(sized, weights, total_share, most_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     known = (sized.join(F.broadcast(targets) if targets.count() < 100_000 else targets,
                         sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
              .withColumn("rate", rate).withColumn("sure", F.floor("rate").cast("long")))
+    known = staged(number_equal_rows(known, _ROW[:3]), "mixing")
     chunks = F.ceil(F.col("documents") / CHUNK_ROWS)
-    spread = F.xxhash64("rank", "content", F.lit(seed))
+    spread = F.xxhash64("rank", "content", "copy", F.lit(seed))
     still_open = (known.where("rate > sure")
-                  .select("rank", "size", "number", F.pmod(spread, chunks).alias("chunk"),
-                          (F.col("rate") - F.col("sure")).alias("chance"), "content"))
-    schema = _OPEN_SCHEMA + ", content long"
+                  .select(*_ROW, "size", F.pmod(spread, chunks).alias("chunk"),
+                          (F.col("rate") - F.col("sure")).alias("chance")))
     most_chunks = targets.agg(F.max(F.ceil(F.col("documents") / CHUNK_ROWS))).first()[0] or 0
     extra = None
     while most_chunks:
         last = most_chunks == 1
         moved = staged(still_open.groupBy("number", "chunk")
-                       .applyInPandas(_settle_chunk(seed, last), schema), "mixing")
-        chosen = moved.where("chance = 1").select("rank", "content")
+                       .applyInPandas(_settle_chunk(seed, last), _OPEN_SCHEMA), "mixing")
+        chosen = moved.where("chance = 1").select(*_ROW)
         extra = chosen if extra is None else extra.unionByName(chosen)
         if last:
             break
@@ -139,10 +143,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_sha
     columns = ["doc_id", "content", "source", "size", "source_size", "target"]
     if extra is None:
         return known.select(*columns, F.col("sure").alias("copies"))
-    extra = extra.distinct().withColumn("drawn", F.lit(1))
-    drawn = (known.join(extra, ["rank", "content"], "left")
+    drawn = (known.join(extra.withColumn("drawn", F.lit(1)), _ROW, "left")
              .withColumn("drawn", F.coalesce("drawn", F.lit(0))))
-    final = drawn.join(_corrections(drawn), ["number", "rank", "content"], "left")
+    final = drawn.join(_corrections(drawn), _ROW, "left")
     return final.select(*columns, (F.col("sure") + F.col("drawn")
                                    + F.coalesce("change", F.lit(0))).alias("copies"))
 
@@ -155,18 +158,28 @@ def _corrections(drawn: DataFrame) -> DataFrame:
     rest = F.abs(F.col("size") - F.abs("over"))
     best = (drawn.where("rate > sure").join(missed, "number")
             .where("(over > 0) = (drawn = 1)").where(rest < F.abs("over"))
-            .groupBy("number").agg(F.min(F.struct(rest.alias("rest"), "rank", "content", "drawn"))
+            .groupBy("number").agg(F.min(F.struct(rest.alias("rest"), *_ROW[1:], "drawn"))
                                    .alias("best")))
-    return best.select("number", "best.rank", "best.content",
+    return best.select("number", *[f"best.{name}" for name in _ROW[1:]],
                        (1 - 2 * F.col("best.drawn")).alias("change"))
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it."""
-    wanted = (mix.where("copies > 0").groupBy(rank_of(F.col("doc_id")).alias("rank"), "content")
-              .agg(F.max("copies").cast("int").alias("copies")))
+    """The rows of ``docs``, each as often as ``mix`` takes it.
+
+    Rows with equal doc_id, text and source share what the mix takes of them.
+    """
+    keys = ["rank", "content", "origin"]
+    origin = F.xxhash64("source").alias("origin")
+    wanted = (mix.groupBy(rank_of(F.col("doc_id")).alias("rank"), "content", origin)
+              .agg(F.sum("copies").alias("total"), F.count("*").alias("rows")).where("total > 0"))
     packed = docs.select(rank_of(F.col("doc_id")).alias("rank"),
-                         F.xxhash64("text").alias("content"), F.struct("*").alias("doc"))
-    repeated = packed.join(wanted, ["rank", "content"]).select(
-        "doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select("doc.*")
+                         F.xxhash64("text").alias("content"), origin, F.struct("*").alias("doc"))
+    taken = packed.join(wanted, keys)
+    equal = number_equal_rows(staged(dealt(taken.where("rows > 1")), "mixing"), keys)
+    more = F.when(F.col("copy") < F.col("total") % F.col("rows"), 1).otherwise(0)
+    times = F.floor(F.col("total") / F.col("rows")) + more
+    every = (taken.where("rows = 1").select("doc", F.col("total").alias("times"))
+             .unionByName(equal.select("doc", times.alias("times")).where("times > 0")))
+    return every.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))
+                        ).select("doc.*")

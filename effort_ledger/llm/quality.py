@@ -97,7 +97,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.05,
     rules judge the others. ``labels`` (doc_id, quality 1 or 0) should be a random sample. In each
     language, with a chance of 1 - ``error`` for all together, the rules reject at most ``risk`` of
     the good documents. A null text has no words. Documents without lang are a stratum of their
-    own; a stratum without enough labels rejects nothing beyond the base.
+    own; a stratum without enough labels rejects nothing beyond the base. Repeated rows are judged
+    each, of repeated labels the worst counts, and an empty table gives no rows.
     """
     measures = F.arrow_udf(_measures, "struct<" + ",".join(f"{n}:long" for n in _MEASURED) + ">")
     measured = staged(docs.select("doc_id", "lang", measures.asNondeterministic()("text")

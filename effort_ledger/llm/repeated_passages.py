@@ -29,10 +29,14 @@ from effort_ledger.llm import words
 from effort_ledger.llm.frames import rank_of, staged, text_bytes, with_results
 
 ANCHOR_WORDS = 8
-#: Cells in each of the two rows of the sketch. The merged sketch is one bit per cell, so 16 MB
-#: reach the Spark driver and each task, whatever the size of the corpus. A fuller sketch lets
-#: more unrepeated windows through to the exact pass, never fewer repeated ones.
-SKETCH_CELLS = 1 << 26
+#: Cells in each of the two rows of the sketch. Its counts are merged in Spark, which keeps only cells
+#: that are in use, so there can be far more of them than a corpus has anchors.
+SKETCH_CELLS = 1 << 40
+#: Tasks get the cells counted twice or more as a bitmap with this many bits for each, but of 128 MB
+#: at most. A fuller bitmap lets more unrepeated windows through to the exact pass, never fewer
+#: repeated ones.
+BITS_PER_CELL = 8
+MOST_BITS = 1 << 30
 
 
 def _runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +56,7 @@ def _runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def _cells(anchors: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor's cell in each row of the sketch."""
     low = (anchors % np.uint64(cells)).astype(np.int64)
-    high = ((anchors >> np.uint64(32)) * np.uint64(0x9E3779B1) >> np.uint64(5)) % np.uint64(cells)
+    high = (anchors * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) % np.uint64(cells)
     return low, high.astype(np.int64) + cells
 
 
@@ -69,14 +73,16 @@ def _count_anchors(window: int, cells: int):
 
 
 def _repeated_cells(texts: DataFrame, window: int, cells: int) -> np.ndarray:
-    """The merged sketch as a bitmap of the cells counted twice or more."""
-    counts = (texts.mapInArrow(_count_anchors(window, cells), "cell long, times long")
-              .groupBy("cell").agg(F.sum("times").alias("times")).where("times > 1"))
-    position = F.col("cell") + 1  # Spark numbers the bits of its bitmaps from one
-    parts = (counts.groupBy(F.bitmap_bucket_number(position).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")))
+    """The cells of the merged sketch counted twice or more, as a bitmap of their last bits."""
+    repeated = staged(texts.mapInArrow(_count_anchors(window, cells), "cell long, times long")
+                      .groupBy("cell").agg(F.sum("times").alias("times")).where("times > 1")
+                      .select("cell"), "repeated_passages")
     bits_per_part = 1 << 15
-    bitmap = np.zeros((-(-2 * cells // bits_per_part), bits_per_part // 8), np.uint8)
+    size = min(MOST_BITS, max(bits_per_part, 1 << (BITS_PER_CELL * repeated.count()).bit_length()))
+    position = F.col("cell") % size + 1  # Spark numbers the bits of its bitmaps from one
+    parts = (repeated.groupBy(F.bitmap_bucket_number(position).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")))
+    bitmap = np.zeros((size // bits_per_part, bits_per_part // 8), np.uint8)
     for part, bits in parts.toLocalIterator():
         bitmap[part - 1] = np.frombuffer(bits, np.uint8)
     return bitmap.reshape(-1)
@@ -85,7 +91,8 @@ def _repeated_cells(texts: DataFrame, window: int, cells: int) -> np.ndarray:
 def _is_repeated(bitmap: np.ndarray, anchors: np.ndarray, cells: int) -> np.ndarray:
     found = np.ones(len(anchors), bool)
     for cell in _cells(anchors, cells):
-        found &= (bitmap[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0
+        bit = cell % (8 * len(bitmap))
+        found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
     return found
 
 
@@ -156,8 +163,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50,
 
     A removed word goes with the white space behind it; the rest of the text stays as it was. A
     null text becomes empty. Rows without doc_id rank behind all others. Rows with the same
-    doc_id never remove each other's words. Texts shorter than the window stay whole. Existing
-    columns named n_words or n_removed are replaced.
+    doc_id never remove each other's words. Texts shorter than the window stay whole, longer ones are
+    read whole. An empty table gives an empty table. Existing columns named n_words or n_removed are
+    replaced.
     """
     spark = docs.sparkSession
     keyed = docs.select(rank_of(F.col("doc_id")).alias("rank"),

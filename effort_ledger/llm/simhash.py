@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     Null and empty texts and texts without words have fingerprint 0 and are linked like any
     other. A text with fewer words than a shingle is one shingle. Rows without doc_id are
     grouped too and rank last; a group of only such rows has a null component_id. Rows with a
-    repeated doc_id each give a row.
+    repeated doc_id each give a row. Texts of any length count whole; other columns are ignored, and an
+    empty table gives no rows.
     """
     prints = staged(docs.select(rank_of(F.col("doc_id")).alias("rank"), "text").mapInArrow(
         _fingerprints(shingle_words), "rank long, print long"), "near_duplicates")

@@ -125,8 +125,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode the whole text of each document (doc_id, text), put ``end_id`` behind it and write
     all ids to ``path`` in ascending doc_id order.
 
-    A null text counts as empty. Rows without doc_id come last; rows with equal doc_id are
-    ordered by a hash of their text. An existing ``path`` is an error.
+    A null text counts as empty; texts of any length are encoded whole. Rows without doc_id come
+    last; rows with equal doc_id are ordered by a hash of their text. An empty table gives files
+    without ids. An existing ``path`` is an error.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer_file))
     ordered = (docs.select(rank_of(F.col("doc_id")).alias("rank"), "text")

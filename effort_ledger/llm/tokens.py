@@ -21,6 +21,8 @@ _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + at for at, byte in enumerate(_HIDDEN_BYTES)}
 _SPACE_SYMBOL = chr(_BYTE_SYMBOLS[32])
 CACHED_WORDS = 600_000
+#: Longer words, such as encoded data, are not kept in memory.
+CACHED_LENGTH = 64
 
 
 class _WordCodes(dict):
@@ -33,6 +35,8 @@ class _WordCodes(dict):
         self.signs: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > CACHED_LENGTH:
+            return self._encode(word)
         code = self.older.get(word)  # frequent words outlive a full memory
         if code is None:
             code = self._encode(word)

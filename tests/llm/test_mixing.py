@@ -42,3 +42,26 @@ def test_sources_reach_their_targets(spark):
         assert abs(words - target[source]) <= 80
     words = sum((row["text"] or "").count("w") for row in take_mix(docs, mix).collect())
     assert words == sum(taken.values())
+
+
+def test_equal_rows_are_drawn_one_by_one(spark, monkeypatch):
+    """Most rows of a source are the same text without an id; it still reaches its target."""
+    monkeypatch.setattr("effort_ledger.llm.mixing.CHUNK_ROWS", 100)
+    rows = [(None, "five words in every row", "a")] * 900 + [(at, "w " * (at % 9), "b") for at in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [mix_sources(docs.repartition(parts), weights=(1, 2), total_share=0.7) for parts in (3, 8)]
+    first, second = (sorted(map(repr, mix.collect())) for mix in mixes)
+    assert first == second
+    for source in "ab":
+        found = [row for row in mixes[0].collect() if row["source"] == source]
+        taken = sum(row["copies"] * row["size"] for row in found)
+        assert abs(taken - found[0]["target"]) <= 9
+    kept = take_mix(docs, mixes[0]).groupBy("source").count().collect()
+    assert {row["source"]: row["count"] for row in kept} == {
+        source: sum(row["copies"] for row in mixes[0].collect() if row["source"] == source)
+        for source in "ab"}
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert take_mix(docs, mix_sources(docs)).collect() == []
