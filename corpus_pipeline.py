@@ -2,6 +2,9 @@
 
 ``run(spark, data_dir)`` applies the stages to ``documents``. Each stage reads what the one
 before it kept, as a written table, and its decisions take effect.
+
+Every stage takes rows with nulls in any column, repeated rows, texts of any length and empty tables;
+what becomes of them is said where its operator is defined.
 """
 
 from __future__ import annotations
