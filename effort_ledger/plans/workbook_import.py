@@ -17,36 +17,30 @@ from effort_ledger.sources.tables import Inputs
 ORDER_IN_NAME = r"(\d+)[^\d/]*$"
 
 
-def _decoded(wh: Warehouse, folder: str, kind: str, sheet: str | None,
-             headers: Mapping[str, str]) -> DataFrame:
+def _decoded(wh: Warehouse, folder: str, kind: str, sheet: str | None, headers: Mapping[str, str],
+             pattern: str, order: str) -> DataFrame:
     """Stage the decoded rows of a folder, with ``file_seq`` and the standard header names."""
-    decoded = workbooks.read_workbooks(wh.spark, folder, sheet)
-    if headers:
-        names = F.create_map(*[F.lit(name) for given in headers.items() for name in given])
-
-        def standard(name):
-            return F.coalesce(names[name], name)
-
-        decoded = (decoded.withColumn("headers", F.transform("headers", standard))
-                   .withColumn("cells", F.transform_keys("cells", lambda name, _: standard(name))))
-    number = F.regexp_extract("path", ORDER_IN_NAME, 1).try_cast("long")
+    decoded = workbooks.read_workbooks(wh.spark, folder, sheet, pattern, headers)
+    number = F.regexp_extract("path", order, 1).try_cast("long")
     return wh.stage(decoded.withColumn("file_seq", number), f"decoded_{kind}")
 
 
 def import_workbook_folders(spark: SparkSession, timesheet_folder: str, budget_folder: str,
                             ledger_bookings: DataFrame, ledger_tickets: DataFrame, warehouse: str,
                             headers: Mapping[str, str] | None = None,
-                            budget_sheet: str = BUDGET_SHEET) -> DataFrame:
+                            budget_sheet: str = BUDGET_SHEET, pattern: str = "*.xlsx",
+                            order: str = ORDER_IN_NAME) -> DataFrame:
     """Import the timesheets of one folder, then the budgets of another; return the report.
 
-    The last number in a file name gives the import order and must be unique over both folders.
+    ``pattern`` names the files to read. The last number in a file name, or what ``order`` extracts
+    from the path, gives the import order and must be unique over both folders.
     ``headers`` maps header texts that differ from the standard ones to those. Workbooks that
     cannot be read or have no number in their name are quarantined as ``unreadable`` or
     ``missing_number`` and change nothing; all other files are validated before any table changes.
     """
     wh = Warehouse(spark, warehouse)
-    sheets = _decoded(wh, timesheet_folder, TIMESHEET, None, headers or {})
-    budgets = _decoded(wh, budget_folder, BUDGET, budget_sheet, headers or {})
+    sheets = _decoded(wh, timesheet_folder, TIMESHEET, None, headers or {}, pattern, order)
+    budgets = _decoded(wh, budget_folder, BUDGET, budget_sheet, headers or {}, pattern, order)
     budgets = budgets.withColumn("sheet_name", F.when(F.col("sheet_name") == budget_sheet,
                                                       BUDGET_SHEET))
     both = sheets.withColumn("kind", F.lit(TIMESHEET)).unionByName(
@@ -58,7 +52,9 @@ def import_workbook_folders(spark: SparkSession, timesheet_folder: str, budget_f
         .where("reason is not null").distinct(), both)
 
     def readable(decoded: DataFrame) -> DataFrame:
-        return decoded.where(reason.isNull())
+        missing = F.col("error").startswith(workbooks.MissingSheet.__name__)
+        return (workbooks.readable(decoded.withColumn("error", F.when(~missing, F.col("error"))))
+                .where("file_seq is not null"))
 
     manifest = workbooks.manifest_rows(readable(sheets), TIMESHEET).unionByName(
         workbooks.manifest_rows(readable(budgets), BUDGET))

@@ -1,10 +1,9 @@
 """Decode Excel workbooks (``.xlsx``) in parallel into header lists and cell rows.
 
-``spark.read.format("binaryFile")`` lists the workbooks and carries each one's bytes to an
-executor; :func:`decode_workbooks` opens them there with ``zipfile`` and ``xml.etree`` in a
-``mapInPandas`` step, one output row per data row of the chosen sheet. A workbook is not
-splittable, so the parallelism is one task per file, and a sheet holds at most 1,048,576 rows,
-which bounds the work and memory of one task.
+``spark.read.format("binaryFile")`` deals the workbooks out to tasks, which open them where they are
+read: no workbook is shuffled. Rows leave a task as they are parsed, so besides the compressed file
+and its table of texts it holds a few thousand rows, however long a sheet is. A workbook is not
+splittable; a sheet has at most 1,048,576 rows, which bounds the work of one task.
 
 Cells are returned as text: shared and inline strings as written, numbers in Python's
 shortest float form (``4711.0``, ``2.5``), booleans as ``TRUE``/``FALSE``, and cells whose
@@ -18,7 +17,8 @@ import datetime
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -119,97 +119,126 @@ def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> tuple[str, str, bool]:
     return chosen.get("name"), path, date1904
 
 
-def decode_workbook(content: bytes, sheet: str | None = None) -> tuple[str, list, list]:
+def _cell_text(cell, strings: list[str], date_styles: set[int], date1904: bool) -> str | None:
+    kind, v = cell.get("t", "n"), cell.find("m:v", NS)
+    if kind == "inlineStr":
+        inline = cell.find("m:is", NS)
+        return _text_of(inline) if inline is not None else None
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind in ("str", "e"):
+        return v.text
+    if kind == "b":
+        return "TRUE" if v.text.strip() == "1" else "FALSE"
+    if int(cell.get("s", "0")) in date_styles:
+        return _serial_date_text(v.text, date1904)
+    return _number_text(v.text)
+
+
+def _filled_rows(z: zipfile.ZipFile, part: str, date1904: bool) -> Iterator[tuple[int, dict[int, str]]]:
+    """Number and cells of each row with a value, in ascending order."""
+    strings, date_styles = _shared_strings(z), _date_styles(z)
+    row, column, last, cells, table = 0, -1, 0, {}, None
+    with z.open(part) as file:
+        for event, elem in ET.iterparse(file, ("start", "end")):
+            if elem.tag == f"{{{MAIN_NS}}}sheetData":
+                table = elem
+            elif elem.tag == f"{{{MAIN_NS}}}row":
+                if event == "start":
+                    row, column, cells = int(elem.get("r", row + 1)), -1, {}
+                    continue
+                table.clear()  # forget the rows so far
+                if cells:
+                    if row <= last:
+                        raise ValueError(f"row {row} comes after row {last}")
+                    last = row
+                    yield row, cells
+            elif event == "end" and elem.tag == f"{{{MAIN_NS}}}c":
+                # Positions are optional: a cell without one follows the cell before it.
+                ref = elem.get("r")
+                column = _column_index(ref) if ref else column + 1
+                text = _cell_text(elem, strings, date_styles, date1904)
+                if text is not None:
+                    cells[column] = text
+
+
+def standard_headers(headers: list[str | None], aliases: Mapping[str, str]) -> list[str | None]:
+    """Headers with the names that ``aliases`` has for them. A header that is there under its
+    standard name stays the only one of that name."""
+    found = list(headers)
+    for at, header in enumerate(headers):
+        if aliases.get(header, header) not in found:
+            found[at] = aliases[header]
+    return found
+
+
+def decode_workbook(content: bytes, sheet: str | None = None, aliases: Mapping[str, str] | None = None
+                    ) -> tuple[str, list, Iterator]:
     """Sheet name, header texts and ``(row_no, {header: text})`` rows of one workbook.
 
     The first row of the sheet is the header row; ``row_no`` counts data rows from 1 by
     their row number in the sheet. Blank rows between data rows are returned with no cells,
     as a spreadsheet reader keeps them; blank rows after the last data row do not exist in
-    the file.
+    the file. The rows are parsed as they are taken.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        name, part, date1904 = _sheet_path(z, sheet)
-        strings = _shared_strings(z)
-        date_styles = _date_styles(z)
-        rows: dict[int, dict[int, str]] = {}
-        row, column = 0, -1
-        for event, elem in ET.iterparse(io.BytesIO(z.read(part)), ("start", "end")):
-            if event == "start":
-                if elem.tag == f"{{{MAIN_NS}}}row":
-                    row, column = int(elem.get("r", row + 1)), -1
-                continue
-            if elem.tag != f"{{{MAIN_NS}}}c":
-                continue
-            # Positions are optional: a cell without one follows the cell before it.
-            ref = elem.get("r")
-            column = _column_index(ref) if ref else column + 1
-            kind = elem.get("t", "n")
-            v = elem.find("m:v", NS)
-            if kind == "inlineStr":
-                is_node = elem.find("m:is", NS)
-                value = _text_of(is_node) if is_node is not None else None
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = strings[int(v.text)]
-            elif kind in ("str", "e"):
-                value = v.text
-            elif kind == "b":
-                value = "TRUE" if v.text.strip() == "1" else "FALSE"
-            elif int(elem.get("s", "0")) in date_styles:
-                value = _serial_date_text(v.text, date1904)
-            else:
-                value = _number_text(v.text)
-            if value is not None:
-                rows.setdefault(row, {})[column] = value
-            elem.clear()
-    if not rows:
-        return name, [], []
-    header_row = min(rows)
-    header_cells = rows.pop(header_row)
-    headers = [header_cells.get(i) for i in range(max(header_cells) + 1)] if header_cells else []
-    out = []
-    last = max(rows) if rows else header_row
-    for r in range(header_row + 1, last + 1):
-        cells = {headers[i]: text for i, text in rows.get(r, {}).items()
-                 if i < len(headers) and headers[i] is not None}
-        out.append((r - header_row, cells))
-    return name, headers, out
-
-
-def _decode_batches(sheet: str | None):
-    names = [f.name for f in DECODED_SCHEMA.fields]
+    z = zipfile.ZipFile(io.BytesIO(content))
+    name, part, date1904 = _sheet_path(z, sheet)
+    filled = _filled_rows(z, part, date1904)
+    header_row, texts = next(filled, (0, {}))
+    headers = standard_headers([texts.get(at) for at in range(max(texts, default=-1) + 1)],
+                               aliases or {})
+
+    def rows() -> Iterator[tuple[int, dict[str, str]]]:
+        last = header_row
+        for row, cells in filled:
+            yield from ((blank - header_row, {}) for blank in range(last + 1, row))
+            yield row - header_row, {headers[at]: text for at, text in cells.items()
+                                     if at < len(headers) and headers[at] is not None}
+            last = row
+    return name, headers, rows()
+
+
+def _decode_batches(sheet: str | None, aliases: Mapping[str, str]):
+    names = DECODED_SCHEMA.names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    name, headers, rows = decode_workbook(bytes(content), sheet)
+                    name, headers, rows = decode_workbook(bytes(content), sheet, aliases)
+                    some = list(islice(rows, ROWS_AT_ONCE)) or [(None, None)]
+                    while some:
+                        yield pd.DataFrame([(path, name, headers, row_no, cells, None)
+                                            for row_no, cells in some], columns=names)
+                        some = list(islice(rows, ROWS_AT_ONCE))
                 except Exception as exc:  # whatever is wrong with it, one file stops no import
                     error = f"{type(exc).__name__}: {exc}"
                     yield pd.DataFrame([(path, None, None, None, None, error)], columns=names)
-                    continue
-                rows = rows or [(None, None)]
-                for at in range(0, len(rows), ROWS_AT_ONCE):
-                    yield pd.DataFrame([(path, name, headers, row_no, cells, None)
-                                        for row_no, cells in rows[at: at + ROWS_AT_ONCE]],
-                                       columns=names)
     return run
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
-                   pattern: str = "*.xlsx") -> DataFrame:
+                   pattern: str = "*.xlsx", aliases: Mapping[str, str] | None = None) -> DataFrame:
     """One row per data row of the chosen sheet (the first if ``sheet`` is None) of every
     workbook under ``folder``, with ``path``, ``sheet_name``, ``headers``, ``row_no`` and
-    ``cells`` (header text to cell text). A workbook that cannot be read yields one row with
-    ``error`` set; one without data rows yields a row with a null ``row_no``.
+    ``cells`` (header text to cell text). ``aliases`` maps header texts to the names they count as.
+
+    A workbook that cannot be read yields a row with ``error`` set, behind the rows before the
+    fault; :func:`readable` leaves them all out. One without data rows yields a row with a null
+    ``row_no``.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder)
              .select("path", "content"))
-    # One workbook per partition: a workbook is the unit of work and cannot be split.
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    return files.mapInPandas(_decode_batches(sheet), DECODED_SCHEMA)
+    return files.mapInPandas(_decode_batches(sheet, aliases or {}), DECODED_SCHEMA)
+
+
+def readable(decoded: DataFrame) -> DataFrame:
+    """The rows of workbooks that were read to the end."""
+    broken = decoded.where("error is not null").select("path").distinct()
+    return decoded.join(broken, "path", "left_anti")
 
 
 def timesheet_cells(decoded: DataFrame) -> DataFrame:

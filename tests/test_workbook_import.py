@@ -40,6 +40,8 @@ def test_folders_are_imported_and_odd_files_set_aside(spark, scratch, tmp_path):
         ["BAB-1 Fix login", "4.5.2019", 1], ["holiday", "5.5.2019", 8]])
     write_workbook(f"{sheets}/bad-2.xlsx", "Any", [
         ["Ticketnummer", "Day", hours], ["BAB-1 Fix login", "31.2.2019", 99]])
+    write_workbook(f"{sheets}/both-6.xlsx", "Any", [
+        ["Ticketnummer", "Day", "Datum", hours], ["BAB-1 Fix login", "x", "3.7.2019", 1]])
     write_workbook(f"{budgets}/plan-4.xlsx", BUDGET_SHEET, [
         ["ticketnummer", "kalkuliert"], ["BAB-1", 10], ["BAB-9", 5]])
     write_workbook(f"{budgets}/plan-5.xlsx", "Other sheet", [
@@ -52,7 +54,7 @@ def test_folders_are_imported_and_odd_files_set_aside(spark, scratch, tmp_path):
     report = import_workbook_folders(
         spark, str(sheets), str(budgets), stored.ledger_bookings, stored.ledger_tickets, scratch,
         headers={"Day": "Datum"})
-    assert [tuple(row) for row in report.collect()] == [("BAB-1", "Fix login", 3.5, 10.0, 6.5)]
+    assert [tuple(row) for row in report.collect()] == [("BAB-1", "Fix login", 4.5, 10.0, 5.5)]
 
     wh = Warehouse(spark, scratch)
     columns = "file_seq long, reason string"

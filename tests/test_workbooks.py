@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from effort_ledger.sources.workbooks import decode_workbook
+from effort_ledger.sources.workbooks import decode_workbook, read_workbooks, readable, standard_headers
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -53,7 +53,7 @@ def test_decode_named_sheet_with_dates_strings_and_gaps():
     name, headers, rows = decode_workbook(build(ROWS, SHARED), sheet="Themenliste + CRs")
     assert name == "Themenliste + CRs"
     assert headers == ["Datum", "Hinweis", "Geleistete\nStunden", "OTRS"]
-    assert rows == [
+    assert list(rows) == [
         (1, {"Datum": "1.1.2019", "Hinweis": "BAB-1 rich", "Geleistete\nStunden": "2.5",
              "OTRS": "4711.0"}),
         (2, {}),
@@ -63,6 +63,23 @@ def test_decode_named_sheet_with_dates_strings_and_gaps():
 
 def test_1904_dates_and_first_sheet():
     _, _, rows = decode_workbook(build(ROWS, SHARED, date1904=True), sheet="Themenliste + CRs")
-    assert rows[0][1]["Datum"] == "2.1.2023"
+    assert next(rows)[1]["Datum"] == "2.1.2023"
     name, headers, rows = decode_workbook(build(ROWS, SHARED))
-    assert (name, headers, rows) == ("Tabelle1", [], [])
+    assert (name, headers, list(rows)) == ("Tabelle1", [], [])
+
+
+def test_each_standard_header_is_taken_once():
+    aliases = {"Day": "Datum", "Tag": "Datum", "Note": "Hinweis"}
+    assert standard_headers(["Day", "Tag", None, "Note"], aliases) == ["Datum", "Tag", None, "Hinweis"]
+    assert standard_headers(["Day", "Datum", "Datum"], aliases) == ["Day", "Datum", "Datum"]
+
+
+def test_broken_workbook_is_left_out_whole(spark, tmp_path):
+    """One sheet stops in the middle of its rows, another has them out of order."""
+    (tmp_path / "good.xlsx").write_bytes(build(ROWS, SHARED))
+    (tmp_path / "cut.xlsx").write_bytes(build(ROWS + "<row", SHARED))
+    (tmp_path / "mixed.xlsx").write_bytes(build(ROWS + ROWS, SHARED))
+    decoded = read_workbooks(spark, str(tmp_path), sheet="Themenliste + CRs")
+    assert {row.path.rpartition("/")[2] for row in decoded.where("error is not null").collect()} == {
+        "cut.xlsx", "mixed.xlsx"}
+    assert [row.row_no for row in readable(decoded).orderBy("row_no").collect()] == [1, 2, 3]
