@@ -6,19 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One or two digit day and month, four digit year, nothing before or after.
-DAY_MONTH_YEAR = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 
 
 def parse_day_month_year(text: Column) -> Column:
     """The calendar date written in ``text``; null for null, empty or malformed text.
 
-    Dates that do not exist (31.02.2019) give null because the strict ISO parse rejects them.
+    Dates that do not exist (31.02.2019) give null, too.
     """
-    day = F.regexp_extract(text, DAY_MONTH_YEAR, 1)
-    month = F.regexp_extract(text, DAY_MONTH_YEAR, 2)
-    year = F.regexp_extract(text, DAY_MONTH_YEAR, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(text, "d.M.yyyy"))
 
 
 def month_text(date: Column) -> Column:

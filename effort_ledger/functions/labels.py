@@ -38,7 +38,7 @@ def label_ticket_id(clean_label: Column) -> Column:
 def label_description(clean_label: Column) -> Column:
     """Text after the first space, unchanged; null when the label has no space."""
     pos = F.instr(clean_label, " ")
-    return F.when(pos > 0, clean_label.substr(pos + 1, F.length(clean_label)))
+    return F.when(pos > 0, F.substr(clean_label, pos + 1))
 
 
 def project_of(ticket_id: Column) -> Column:

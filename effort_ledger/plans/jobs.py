@@ -100,6 +100,12 @@ def _month_list(months: DataFrame) -> list:
     return [r[0] for r in months.distinct().collect()]
 
 
+def _other_files(stored: DataFrame, months: list, incoming: DataFrame) -> DataFrame:
+    """Stored bookings of some months, but for those of incoming files: a run that was stopped after
+    it had changed the bookings is repeated, not added to itself."""
+    return stored.where(in_values(F.col("month"), months)).join(incoming, "file_seq", "left_anti")
+
+
 def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
                           replace: str = FIRST_ROW_MONTH, keep_budgets: bool = False
                           ) -> DataFrame:
@@ -124,9 +130,8 @@ def import_timesheets_job(spark: SparkSession, inputs: Inputs, warehouse: str,
             else timesheets.month_cuts_all_months(clean))
     months = _month_list(cuts.select("month").unionByName(clean.select("month")))
     if months:
-        affected = stored.where(in_values(F.col("month"), months))
-        # Copies of rows already written by an earlier, interrupted run collapse here.
-        candidates = timesheets.append_bookings(affected, clean).distinct()
+        affected = _other_files(stored, months, pipe.per_file(first_months))
+        candidates = timesheets.append_bookings(affected, clean)
         wh.bookings.replace(months, timesheets.apply_month_cuts(candidates, cuts))
 
     record_new_counts(wh, pipe.count_imported.join(pipe.count_new_tickets, "file_seq", "left"))
@@ -197,8 +202,8 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
     clean = wh.stage(pipe.clean_bookings, "clean_bookings")
     months = _month_list(clean.select("month"))
     if months:
-        affected = stored.where(in_values(F.col("month"), months))
-        wh.bookings.replace(months, timesheets.append_bookings(affected, clean).distinct())
+        affected = _other_files(stored, months, pipe.per_file(clean.select("file_seq").distinct()))
+        wh.bookings.replace(months, timesheets.append_bookings(affected, clean))
     wh.remove_staged()
     return wh.bookings.read()
 
