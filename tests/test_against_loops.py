@@ -1,15 +1,15 @@
 """Queries against plain loops over the same rows, on the small tables and on those with odd rows."""
 
+import re
 from collections import defaultdict
 from itertools import accumulate, product
 from statistics import median
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from effort_ledger.functions.text import WHITESPACE_CHARS
-from effort_ledger.operators import headers, suggestions
+from effort_ledger.operators import analytics, headers, suggestions
 from effort_ledger.operators.ordering import running_totals
 from effort_ledger.plans import jobs
 from effort_ledger.plans import queries as q
@@ -111,8 +111,7 @@ def test_forecast_leaves_out_odd_months(spark):
     bookings = spark.createDataFrame(
         [("A-1", "2020-01", 4.0), ("A-2", "2020-03", None), ("A-1", "2020-13", 9.0), ("A-1", "soon", 9.0),
          ("B-1", None, 1.0)], "ticket_id string, month string, hours double")
-    from effort_ledger.operators.analytics import forecast_project_hours
-    found = forecast_project_hours(bookings, horizon=1).collect()
+    found = analytics.forecast_project_hours(bookings, horizon=1).collect()
     assert [(row.project, row.month) for row in found] == [("A", "2020-04")]
 
 
@@ -150,8 +149,9 @@ def test_propose_header_mapping(spark):
             ("budget", ["Ticketnummer", "Kalkuliert", "JIRA"]), ("budget", ["ä", "😀", "OTRS"]),
             ("budget", [None]), ("timesheet", ["Datum", hours, "Ticketnummer"])]
     sheet = "Themenliste + CRs"
-    manifest = spark.createDataFrame([(at, kind, sheet, given) for at, (kind, given) in enumerate(rows)],
-                                     "file_seq long, file_kind string, sheet_name string, headers array<string>")
+    manifest = spark.createDataFrame(
+        [(at, kind, sheet, given) for at, (kind, given) in enumerate(rows)],
+        "file_seq long, file_kind string, sheet_name string, headers array<string>")
     wanted = [(at, *line) for at, (kind, given) in enumerate(rows[:-1])
               for line in best_mapping(given or [], kind)]
     same(headers.propose_header_mapping(manifest), wanted)
@@ -220,8 +220,9 @@ def test_release_quarantined_budgets(spark, run, scratch):
               for row in found]
     same(jobs.release_budgets_job(spark, pipe.inputs, scratch), wanted)
     wh = jobs.Warehouse(spark, scratch)
-    same(wh.tickets.read(), [(row.ticket_id, row.description, last.get(row.ticket_id, (0, 0, row.budget_hours))[2])
-                             for row in pipe.inputs.ledger_tickets.collect()])
+    same(wh.tickets.read(), [
+        (row.ticket_id, row.description, last.get(row.ticket_id, (0, 0, row.budget_hours))[2])
+        for row in pipe.inputs.ledger_tickets.collect()])
     same(wh.log("quarantine/amounts").read("file_seq long, row_no long, amount_text string"),
          [row[:3] for row in wanted if row[5] == "unreadable"])
     same(wh.log("rejects").read("file_seq long, row_no long, ticket_id string, budget_hours double"),
