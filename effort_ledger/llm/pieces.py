@@ -32,9 +32,9 @@ from effort_ledger.llm.frames import with_results
 
 MARK = "▁"
 #: Characters of the texts encoded together.
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 1 << 19
 #: Bytes of the remembered words, with their ids, of one Python worker.
-REMEMBERED_BYTES = 1 << 26
+REMEMBERED_BYTES = 1 << 25
 _WORD_OVERHEAD = 200
 _KNOWN_PAIRS = 1 << 20
 _NEVER = 1 << 60
@@ -267,10 +267,11 @@ class PieceTransducer:
         self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids: the inverse transducer."""
-        text = b"".join(map(self.outputs.__getitem__, ids.tolist()))
-        return text[text[:1] == b" ":].decode(errors="replace")
+
+def decode_ids(outputs: list[bytes], ids: np.ndarray) -> str:
+    """The text of a sequence of ids: the inverse transducer, which needs each id's output alone."""
+    text = b"".join(map(outputs.__getitem__, ids.tolist()))
+    return text[text[:1] == b" ":].decode(errors="replace")
 
 
 def default_model() -> str:
@@ -313,13 +314,13 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """``encoded`` (piece_ids, any others) with the column decoded, the text of the ids. Null
     ids give an empty text. An existing column decoded is replaced."""
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        PieceTransducer.compile(model_file or default_model()))
+    outputs = encoded.sparkSession.sparkContext.broadcast(
+        PieceTransducer.compile(model_file or default_model()).outputs)
 
     def decode(ids: pa.Array) -> pa.Array:
         ends = ids.offsets.to_numpy() if len(ids) else np.zeros(1, int)
         flat = ids.values.to_numpy() if len(ids) else ends
-        return pa.array([shared.value.decode(flat[start:end]) for start, end in
+        return pa.array([decode_ids(outputs.value, flat[start:end]) for start, end in
                          zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     text = F.arrow_udf(decode, "string").asNondeterministic()
