@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from effort_ledger.functions.labels import label_ticket_id, normalise_label
 from effort_ledger.operators.budgets import HOURS_PER_DAY, nonzero_offers
 
+#: Similar short texts are found by up to so many common words at once.
+MOST_TOGETHER = 3
+
 
 def _fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -44,55 +47,85 @@ def text_words(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(words, F.lower)))
 
 
+def _text_key(words: Column) -> Column:
+    """A short key for a set of words, so that pairs of texts need not carry their words."""
+    return F.unhex(F.md5(F.concat_ws(" ", words)))
+
+
+def _similarity(shared: Column, size: Column, other_size: Column) -> Column:
+    """The share of words that both texts have among those that either has."""
+    return shared / (size + other_size - shared)
+
+
 def _rarest_first(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``ordered``: the words of each distinct word set, rare ones first."""
-    ranked = texts.select("words", F.explode("words").alias("word")).join(counts, "word", "left")
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))
+    """Add ``ordered``: the counted words of each distinct word set, rare ones first."""
+    ranked = texts.select("words", F.explode("words").alias("word")).join(counts, "word")
+    order = F.array_sort(F.collect_list(F.struct("n", "word")))
     return texts.join(ranked.groupBy("words").agg(order["word"].alias("ordered")), "words")
 
 
+def _code_of_first(words: Column, together: Column) -> Column:
+    codes = [F.lit(0).cast("long")]
+    for at in range(MOST_TOGETHER):
+        codes.append(F.xxhash64(codes[-1], F.get(words, F.lit(at))))
+    return F.get(F.array(*codes), together)
+
+
 def _meeting_points(texts: DataFrame, least: float, own: str, other: str) -> DataFrame:
-    """One row per word by which a text can meet a similar one, for each size that has.
+    """One row per group of words by which a text can meet a similar one, for each size that has.
 
     Two sets of a and b words that are similar enough share at least least / (1 + least) * (a + b)
-    words. So their rarest common word is among the first few of both; only those meet.
+    words. So their rarest common words are among the first few of both; only those meet. Short
+    texts meet by up to three words together: single words are in too many of them.
     """
-    size = F.size("ordered")
+    size = F.size("words")
     sizes = F.sequence(F.ceil(size * least - 1e-9), F.floor(size / least + 1e-9))
-    common = F.ceil((size + F.col(other)) * (least / (1 + least)) - 1e-9)
-    return (texts.select("*", size.cast("long").alias(own), F.explode(sizes).alias(other))
-            .withColumn("word", F.explode(F.slice("ordered", F.lit(1),
-                                                  F.greatest(size - common + 1, F.lit(0))
-                                                  .cast("int")))))
+    both_sizes = F.col(own) + F.col(other)
+    common = F.greatest(F.ceil(both_sizes * (least / (1 + least)) - 1e-9), F.lit(1))
+    most = F.when(both_sizes <= 16, MOST_TOGETHER).when(both_sizes <= 24, 2).otherwise(1)
+    points = (texts.withColumn(own, size.cast("long")).withColumn(other, F.explode(sizes))
+              .withColumn("together", F.least(common, most).cast("int"))
+              .withColumn("spare", (F.size("ordered") - common).cast("int")).where("spare >= 0")
+              .withColumns({"at": F.lit(0), "code": F.lit(0).cast("long")}))
+    for turn in range(1, MOST_TOGETHER + 1):  # choose words from left to right
+        more = F.col("together") >= turn
+        places = F.when(more, F.sequence(F.col("at") + 1, F.col("spare") + turn))
+        points = (points.withColumn("at", F.explode(F.coalesce(places, F.array("at"))))
+                  .withColumn("code", F.when(more, F.xxhash64("code", F.get("ordered", F.col("at") - 1)))
+                              .otherwise(F.col("code"))))
+    return points.drop("at", "spare", "words")
 
 
 def _similar_texts(topics: DataFrame, described: DataFrame, least: float) -> DataFrame:
-    """Pairs of topic and description with similar words: words, similarity and the columns of
-    ``described``, its own words as text_words.
+    """Pairs of topic and description with similar words: topic_key, text_key and similarity.
 
-    Both tables have one row per set of words. The similarity is the share of words that both texts
-    have among those that either has.
+    Both tables have one row per set of words, which the keys stand for.
     """
     counts = described.select(F.explode("words").alias("word")).groupBy("word").agg(
         F.count("word").alias("n"))
-    left = _meeting_points(_rarest_first(topics, counts), least, "topic_size", "text_size")
-    right = _meeting_points(_rarest_first(described, counts), least, "text_size", "topic_size")
-    both = F.array_intersect("ordered", "other_words")
-    shared = F.size(both)
-    similarity = shared / (F.col("topic_size") + F.col("text_size") - shared)
-    others = [name for name in described.columns if name != "words"]
-    return (left.join(right.withColumnsRenamed({"ordered": "other_words", "words": "text_words"}),
-                      ["word", "topic_size", "text_size"])
-            .where(both[0] == F.col("word"))  # a pair with several common words counts once
-            .select("words", "text_words", *others, similarity.alias("similarity"))
+
+    def points(texts: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        ordered = _rarest_first(texts.select("words"), counts)
+        return _meeting_points(ordered.withColumn(key, _text_key(F.col("words"))), least, own, other)
+
+    left = points(topics, "topic_key", "topic_size", "text_size")
+    right = (points(described, "text_key", "text_size", "topic_size")
+             .withColumnRenamed("ordered", "other_words").drop("together"))
+    return (left.join(right, ["code", "topic_size", "text_size"])
+            .withColumn("both", F.array_intersect("ordered", "other_words"))
+            # a pair that meets by several groups of words counts once
+            .where(_code_of_first(F.col("both"), F.col("together")) == F.col("code"))
+            .select("topic_key", "text_key", _similarity(F.size("both"), F.col("topic_size"),
+                                                         F.col("text_size")).alias("similarity"))
             .where(F.col("similarity") >= least))
 
 
 def _with_topics(offers: DataFrame, topics: DataFrame) -> DataFrame:
-    """Add the topic of each offer and its words."""
+    """Add the topic of each offer, its words and their key."""
     return (offers.distinct().join(topics.select("file_seq", "row_no", "topic").distinct(),
                                    ["file_seq", "row_no"])
-            .withColumn("words", text_words(F.col("topic"))))
+            .withColumn("words", text_words(F.col("topic")))
+            .withColumn("topic_key", _text_key(F.col("words"))))
 
 
 def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFrame,
@@ -111,11 +144,13 @@ def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFra
                  .agg(F.min("ticket_id").alias("ticket_id"), F.count("ticket_id").alias("tickets"))
                  .where(F.size("words") > 0))
     wanted = offers.select("words").where(F.size("words") > 0).distinct()
-    pairs = _similar_texts(wanted, described, least)
-    best = (pairs.groupBy("words", "similarity")
+    fitting = described.select(_text_key(F.col("words")).alias("text_key"), "ticket_id", "tickets")
+    best = (_similar_texts(wanted, described, least).join(fitting, "text_key")
+            .groupBy("topic_key", "similarity")
             .agg(F.min("ticket_id").alias("ticket_id"), F.sum("tickets").alias("tied"))
-            .groupBy("words").agg(F.max(F.struct("similarity", "ticket_id", "tied")).alias("best")))
-    return offers.join(best, "words", "left").select(
+            .groupBy("topic_key")
+            .agg(F.max(F.struct("similarity", "ticket_id", "tied")).alias("best")))
+    return offers.join(best, "topic_key", "left").select(
         "file_seq", "row_no", "topic", "budget_hours", "best.ticket_id", "best.similarity",
         F.coalesce("best.tied", F.lit(0).cast("long")).alias("tied"))
 
@@ -134,23 +169,25 @@ def compare_offers_with_experience(amounts: DataFrame, topics: DataFrame, ticket
         (F.col("amount") * hours_per_day).alias("budget_hours")), topics)
     done = (tickets.select("ticket_id", text_words(F.col("description")).alias("text_words"))
             .where(F.size("text_words") > 0)
-            .join(spent.where("spent_hours > 0"), "ticket_id"))
+            .join(spent.where("spent_hours > 0"), "ticket_id")
+            .withColumn("text_key", _text_key(F.col("text_words"))))
     pairs = _similar_texts(offers.select("words").where(F.size("words") > 0).distinct(),
                            done.select(F.col("text_words").alias("words")).distinct(), least)
-    values = done.groupBy("text_words", "spent_hours").agg(F.count("*").alias("n"))
-    alike = Window.partitionBy("words")
-    ranked = (pairs.join(values, "text_words").groupBy("words", "spent_hours")
+    values = done.groupBy("text_key", "spent_hours").agg(F.count("*").alias("n"))
+    alike = Window.partitionBy("topic_key")
+    ranked = (pairs.join(values, "text_key").groupBy("topic_key", "spent_hours")
               .agg(F.sum("n").alias("n"))
-              .select("words", "spent_hours", F.sum("n").over(alike).alias("all"),
+              .select("topic_key", "spent_hours", F.sum("n").over(alike).alias("all"),
                       F.sum("n").over(alike.orderBy("spent_hours")).alias("up_to")))
     # The hours at the three ranks around the middle; without its own ticket, an offer needs others.
     rank = lambda step: F.min(F.when(F.col("up_to") >= F.floor(F.col("all") / 2) + step,
                                      F.col("spent_hours")))
-    middle = ranked.groupBy("words").agg(F.first("all").alias("all"), rank(0).alias("low"),
+    middle = ranked.groupBy("topic_key").agg(F.first("all").alias("all"), rank(0).alias("low"),
                                          rank(1).alias("mid"), rank(2).alias("high"))
-    own = (offers.select("words", "ticket_id").distinct().join(done, "ticket_id")
-           .join(pairs.select("words", "text_words"), ["words", "text_words"])
-           .select("words", "ticket_id", F.col("spent_hours").alias("own")))
+    shared = F.size(F.array_intersect("words", "text_words"))
+    own = (offers.select("topic_key", "words", "ticket_id").distinct().join(done, "ticket_id")
+           .where(_similarity(shared, F.size("words"), F.size("text_words")) >= least)
+           .select("topic_key", "ticket_id", F.col("spent_hours").alias("own")))
     odd, own_hours = F.col("all") % 2 == 1, F.col("own")
     first = F.when(F.col("low") < own_hours, F.col("low")).otherwise(F.col("mid"))
     second = F.when(F.col("mid") < own_hours, F.col("mid")).otherwise(F.col("high"))
@@ -159,7 +196,7 @@ def compare_offers_with_experience(amounts: DataFrame, topics: DataFrame, ticket
               .when(F.col("all") == 1, None)
               .when(odd, (first + second) / 2).otherwise(first))
     count = F.coalesce(F.col("all"), F.lit(0)) - F.when(own_hours.isNull(), 0).otherwise(1)
-    return (offers.join(middle, "words", "left").join(own, ["words", "ticket_id"], "left")
+    return (offers.join(middle, "topic_key", "left").join(own, ["topic_key", "ticket_id"], "left")
             .withColumn("median_hours", median)
             .select("file_seq", "row_no", "topic", "budget_hours", count.alias("similar_tickets"),
                     "median_hours", (F.col("budget_hours") / F.col("median_hours")).alias("ratio")))

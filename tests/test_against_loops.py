@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from itertools import accumulate, product
+from itertools import accumulate, combinations, product
 from statistics import median
 
 import pytest
@@ -266,3 +266,15 @@ def test_running_totals_in_ranges(spark):
     wanted = list(zip(positions, accumulate(at % 5 for at in positions), accumulate([0.5] * 12), strict=True))
     for width in (3, 10, 1000):
         same(running_totals(rows, "at", ["n", "x"], last=400, width=width), wanted)
+
+
+def test_short_texts_meet_only_similar_ones(spark):
+    """All sets of four out of twelve words: few pairs are compared that are not similar."""
+    sets = spark.createDataFrame([(list(words),) for words in combinations("abcdefghijkl", 4)],
+                                 "words array<string>")
+    texts = sets.withColumn("ordered", F.col("words"))
+    left, right = (suggestions._meeting_points(texts, 0.5, *sizes).where("topic_size = text_size")
+                   for sizes in (("topic_size", "text_size"), ("text_size", "topic_size")))
+    met = left.join(right.select("code", "topic_size", "text_size"), ["code", "topic_size", "text_size"])
+    similar = 495 * (1 + 4 * 8)  # the same words, or all but one
+    assert similar <= met.count() <= 1.2 * similar
