@@ -12,9 +12,20 @@ from effort_ledger.functions.labels import TICKET_PREFIXES, has_ticket_prefix
 from effort_ledger.operators.validation import TIMESHEET, has_label_header
 
 
+#: So many positions are counted by one task; more rows get more tasks, not larger ones.
+POSITIONS_PER_TASK = 2_000_000
+
+
 def delivered_twice(rows: DataFrame, source: str) -> DataFrame:
-    """Positions that occur more than once, with their number of copies."""
-    return (rows.groupBy("file_seq", "row_no").agg(F.count(F.lit(1)).alias("copies"))
+    """Positions that occur more than once, with their number of copies.
+
+    Nearly all positions occur once, so counting before the shuffle would hold every position that a
+    task reads and save nothing. They are dealt out first.
+    """
+    tasks = max(rows.count() // POSITIONS_PER_TASK + 1,
+                rows.sparkSession.sparkContext.defaultParallelism)
+    return (rows.select("file_seq", "row_no").repartition(tasks, "file_seq", "row_no")
+            .groupBy("file_seq", "row_no").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.lit(source).alias("source"), "file_seq", "row_no", "copies"))
 
@@ -24,13 +35,17 @@ def duplicate_deliveries(timesheet_rows: DataFrame, budget_rows: DataFrame) -> D
             .unionByName(delivered_twice(budget_rows, "budget")))
 
 
-def extra_copies(rows: DataFrame) -> DataFrame:
+def extra_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """All but one copy of each position delivered twice, for the quarantine table.
 
-    Copies are identical, so one row per position with ``copies - 1`` repeats describes them.
+    Copies are identical, so one row per position with ``copies - 1`` repeats describes them. Only
+    rows at the ``repeated`` positions are compared whole.
     """
     cols = rows.columns
-    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    at = repeated.select(F.col("file_seq").alias("at_file"), F.col("row_no").alias("at_row"))
+    return (rows.join(at, F.col("file_seq").eqNullSafe(F.col("at_file"))
+                      & F.col("row_no").eqNullSafe(F.col("at_row")), "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .withColumn("extra", F.col("copies") - 1))
 

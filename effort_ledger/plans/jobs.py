@@ -211,9 +211,13 @@ def append_bookings_job(spark: SparkSession, inputs: Inputs, warehouse: str) ->
 def quarantine_copies_job(spark: SparkSession, inputs: Inputs, warehouse: str) -> DataFrame:
     """Report positions delivered more than once and quarantine their extra copies."""
     wh = Warehouse(spark, warehouse)
+    out = wh.path("repeated_positions")
+    write_table(audit.duplicate_deliveries(inputs.timesheet_rows, inputs.budget_rows), out)
+    repeated = read_back(spark, out, ["source", "file_seq", "row_no", "copies"])
     for name, rows in (("timesheet", inputs.timesheet_rows), ("budget", inputs.budget_rows)):
-        wh.log(f"quarantine/copies_{name}").add(audit.extra_copies(rows), inputs.source_files)
-    return audit.duplicate_deliveries(inputs.timesheet_rows, inputs.budget_rows)
+        extra = audit.extra_copies(rows, repeated.where(F.col("source") == name))
+        wh.log(f"quarantine/copies_{name}").add(extra, inputs.source_files)
+    return repeated
 
 
 def reset_tables_job(spark: SparkSession, warehouse: str) -> DataFrame:
