@@ -17,6 +17,8 @@ from effort_ledger.operators.budgets import HOURS_PER_DAY, nonzero_offers
 
 #: Similar short texts are found by up to so many common words at once.
 MOST_TOGETHER = 3
+#: The best match of a text with up to so many words is looked up by groups of its words.
+SHORT = 8
 
 
 def _fold_case(text: Column) -> Column:
@@ -71,12 +73,14 @@ def _code_of_first(words: Column, together: Column) -> Column:
     return F.get(F.array(*codes), together)
 
 
-def _meeting_points(texts: DataFrame, least: float, own: str, other: str) -> DataFrame:
+def _meeting_points(texts: DataFrame, least: float, own: str, other: str,
+                    above: int = 0) -> DataFrame:
     """One row per group of words by which a text can meet a similar one, for each size that has.
 
     Two sets of a and b words that are similar enough share at least least / (1 + least) * (a + b)
     words. So their rarest common words are among the first few of both; only those meet. Short
-    texts meet by up to three words together: single words are in too many of them.
+    texts meet by up to three words together: single words are in too many of them. Pairs in which
+    neither text has more than ``above`` words are left out.
     """
     size = F.size("words")
     sizes = F.sequence(F.ceil(size * least - 1e-9), F.floor(size / least + 1e-9))
@@ -84,6 +88,7 @@ def _meeting_points(texts: DataFrame, least: float, own: str, other: str) -> Dat
     common = F.greatest(F.ceil(both_sizes * (least / (1 + least)) - 1e-9), F.lit(1))
     most = F.when(both_sizes <= 16, MOST_TOGETHER).when(both_sizes <= 24, 2).otherwise(1)
     points = (texts.withColumn(own, size.cast("long")).withColumn(other, F.explode(sizes))
+              .where(F.greatest(own, other) > above)
               .withColumn("together", F.least(common, most).cast("int"))
               .withColumn("spare", (F.size("ordered") - common).cast("int")).where("spare >= 0")
               .withColumns({"at": F.lit(0), "code": F.lit(0).cast("long")}))
@@ -96,17 +101,19 @@ def _meeting_points(texts: DataFrame, least: float, own: str, other: str) -> Dat
     return points.drop("at", "spare", "words")
 
 
-def _similar_texts(topics: DataFrame, described: DataFrame, least: float) -> DataFrame:
+def _similar_texts(topics: DataFrame, described: DataFrame, least: float, above: int = 0) -> DataFrame:
     """Pairs of topic and description with similar words: topic_key, text_key and similarity.
 
-    Both tables have one row per set of words, which the keys stand for.
+    Both tables have one row per set of words, which the keys stand for. At least one text of a pair
+    has more than ``above`` words.
     """
     counts = described.select(F.explode("words").alias("word")).groupBy("word").agg(
         F.count("word").alias("n"))
 
     def points(texts: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        ordered = _rarest_first(texts.select("words"), counts)
-        return _meeting_points(ordered.withColumn(key, _text_key(F.col("words"))), least, own, other)
+        able = texts.select("words").where(F.size("words") / least + 1e-9 > above)
+        ordered = _rarest_first(able, counts).withColumn(key, _text_key(F.col("words")))
+        return _meeting_points(ordered, least, own, other, above)
 
     left = points(topics, "topic_key", "topic_size", "text_size")
     right = (points(described, "text_key", "text_size", "topic_size")
@@ -120,6 +127,39 @@ def _similar_texts(topics: DataFrame, described: DataFrame, least: float) -> Dat
             .where(F.col("similarity") >= least))
 
 
+def _word_groups(texts: DataFrame, least: float) -> DataFrame:
+    """One row per group of words that a short text can share with a similar one: its key in
+    ``group``, the number of ``shared`` words and the ``size`` of the text."""
+    size = F.size("words")
+    chosen = F.filter("words", lambda word, at: F.getbit(F.col("choice"), at) == 1)
+    return (texts.where(size <= SHORT).withColumn("size", size)
+            .withColumn("choice", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), size).cast("int") - 1)))
+            .withColumn("shared", F.bit_count("choice")).where(F.col("shared") >= size * least - 1e-9)
+            .withColumn("group", _text_key(chosen)).drop("words", "choice"))
+
+
+def _best_among_short(topics: DataFrame, described: DataFrame, least: float) -> DataFrame:
+    """Tickets by similarity for each topic, where both texts are short. Those of the highest
+    similarity are exact; at lower ones, a ticket may be counted that belongs higher.
+
+    Tickets are summed up per group of words first, so a topic meets one row per group and size,
+    however many descriptions hold these words. At the highest similarity a description shares just
+    one group with the topic, all their common words: with more of them it would be more similar.
+    """
+    def dealt(texts: DataFrame) -> DataFrame:  # few bytes make many groups: all tasks take part
+        return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism * 2)
+
+    held = (_word_groups(dealt(described), least).withColumnRenamed("size", "text_size")
+            .groupBy("group", "text_size", "shared")
+            .agg(F.min("ticket_id").alias("ticket_id"), F.sum("tickets").alias("tickets")))
+    wanted = _word_groups(
+        dealt(topics).withColumn("topic_key", _text_key(F.col("words"))), least).drop("shared")
+    return (wanted.join(held, "group")
+            .withColumn("similarity", _similarity(F.col("shared"), F.col("size"), F.col("text_size")))
+            .where(F.col("similarity") >= least)
+            .select("topic_key", "similarity", "ticket_id", "tickets"))
+
+
 def _with_topics(offers: DataFrame, topics: DataFrame) -> DataFrame:
     """Add the topic of each offer, its words and their key."""
     return (offers.distinct().join(topics.select("file_seq", "row_no", "topic").distinct(),
@@ -145,7 +185,9 @@ def match_keyless_offers(amounts: DataFrame, topics: DataFrame, tickets: DataFra
                  .where(F.size("words") > 0))
     wanted = offers.select("words").where(F.size("words") > 0).distinct()
     fitting = described.select(_text_key(F.col("words")).alias("text_key"), "ticket_id", "tickets")
-    best = (_similar_texts(wanted, described, least).join(fitting, "text_key")
+    long = _similar_texts(wanted, described, least, above=SHORT).join(fitting, "text_key")
+    best = (_best_among_short(wanted, described, least)
+            .unionByName(long.select("topic_key", "similarity", "ticket_id", "tickets"))
             .groupBy("topic_key", "similarity")
             .agg(F.min("ticket_id").alias("ticket_id"), F.sum("tickets").alias("tied"))
             .groupBy("topic_key")
